@@ -1,0 +1,23 @@
+"""Size-checked broadcasts.
+
+A side is broadcast only after its row count has been measured below a
+bound; beyond the bound the join stays a shuffle join, where adaptive
+execution can still split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count runs one job over ``df``; callers pass small dimension-like
+    frames (registries, subscription lists, routes), where that is cheap.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
