@@ -54,11 +54,20 @@ def variant_at(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
+_INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
+
+
 def json_scalar_text(v: Column) -> Column:
-    """A scalar VARIANT as text: strings unquoted, numbers and booleans as
-    written; NULL for JSON null, objects and arrays."""
+    """A scalar VARIANT as text: strings unquoted, ``true``/``false``, integers
+    as digits and other numbers as their double value (``89.0``, ``12.5``);
+    NULL for JSON null, objects and arrays."""
     kind = json_kind(v)
-    return F.when(kind.isin("string", "number", "boolean"), F.try_variant_get(v, "$", "string"))
+    as_text = F.try_variant_get(v, "$", "string")
+    number = (
+        F.when(F.schema_of_variant(v).rlike(_INTEGER_TYPES), as_text)
+        .otherwise(F.try_variant_get(v, "$", "double").cast("string"))
+    )
+    return F.when(kind.isin("string", "boolean"), as_text).when(kind == "number", number)
 
 
 def json_number(v: Column) -> Column:

@@ -1,6 +1,331 @@
-"""Reference SQL for DuckDB over the stored tables, used by the tests to
-check the Spark jobs with an independent formulation (correlated
-subqueries where the jobs use windows, plain joins where they use
-aggregates). Each constant is named for what it computes."""
+"""Reference SQL for DuckDB over the stored tables (each registered as a view
+under its table name, session time zone UTC).
 
-ALL: dict[str, str] = {}
+The tests check the Spark jobs against these statements, which use a
+different formulation: correlated subqueries where the jobs use windows,
+scalar subqueries where they use conditional aggregates. Each constant is
+named for what it computes; ``ALL`` maps job names to them.
+"""
+
+# Typed long readings: the earliest delivery of each msg_id whose body is a
+# JSON object; fraction digits beyond microseconds are cut, not rounded.
+READINGS_CTE = r"""
+raw_objects AS (
+    SELECT msg_id, enqueued_at, body
+    FROM tag_messages
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+),
+first_delivery AS (
+    SELECT * FROM raw_objects
+    QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY enqueued_at) = 1
+),
+readings AS (
+    SELECT
+        msg_id,
+        enqueued_at,
+        CASE WHEN json_type(body, '$.Value.SourceTimestamp') = 'VARCHAR' THEN
+            try_cast(regexp_replace(json_extract_string(body, '$.Value.SourceTimestamp'),
+                                    '(\.[0-9]{6})[0-9]+', '\1') AS TIMESTAMPTZ)
+        END AS source_timestamp,
+        json_extract_string(body, '$.NodeId') AS node_id,
+        json_extract_string(body, '$.EndpointUrl') AS endpoint_url,
+        json_extract_string(body, '$.ApplicationUri') AS application_uri,
+        json_extract_string(body, '$.DisplayName') AS display_name,
+        CASE WHEN json_type(body, '$.Value.Value') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'INTEGER')
+             THEN CAST(json_extract(body, '$.Value.Value') AS DOUBLE) END AS value,
+        CASE WHEN json_type(body, '$.Value.Value') IN ('VARCHAR', 'DOUBLE', 'BIGINT', 'UBIGINT', 'INTEGER', 'BOOLEAN')
+             THEN json_extract_string(body, '$.Value.Value') END AS value_text
+    FROM first_delivery
+)
+"""
+
+PARSED_TAG_READINGS = f"WITH {READINGS_CTE} SELECT * FROM readings"
+
+
+def _latest_tag_value(tag: str, minutes: int = 3) -> str:
+    return f"""(
+        SELECT CASE WHEN r.source_timestamp - p.source_timestamp <= INTERVAL {minutes} MINUTE THEN p.value END
+        FROM readings p
+        WHERE p.application_uri = r.application_uri
+          AND p.display_name = '{tag}'
+          AND (p.source_timestamp < r.source_timestamp
+               OR (p.source_timestamp = r.source_timestamp AND p.msg_id < r.msg_id))
+        ORDER BY p.source_timestamp DESC, p.msg_id DESC
+        LIMIT 1)"""
+
+
+# Three-minute snapshot by correlated subquery: per reading and tag, the
+# latest strictly earlier reading of the tag on the same device.
+TAG_SNAPSHOT_BY_SUBQUERY = f"""
+WITH {READINGS_CTE}
+SELECT r.msg_id, r.source_timestamp, r.node_id, r.application_uri,
+       {_latest_tag_value('DipData')} AS DipData,
+       {_latest_tag_value('SpikeData')} AS SpikeData,
+       {_latest_tag_value('RandomSignedInt32')} AS RandomSignedInt32
+FROM readings r
+"""
+
+COMPLETE_SNAPSHOT_ROWS_BY_SUBQUERY = f"""
+SELECT * FROM ({TAG_SNAPSHOT_BY_SUBQUERY}) s
+WHERE DipData IS NOT NULL AND SpikeData IS NOT NULL AND RandomSignedInt32 IS NOT NULL
+"""
+
+PREVIOUS_SPIKE_BY_SUBQUERY = f"""
+WITH {READINGS_CTE},
+prev AS (
+    SELECT r.msg_id, r.application_uri, r.source_timestamp,
+        (SELECT p.msg_id FROM readings p
+         WHERE p.application_uri = r.application_uri AND p.display_name = 'SpikeData'
+           AND (p.source_timestamp < r.source_timestamp
+                OR (p.source_timestamp = r.source_timestamp AND p.msg_id < r.msg_id))
+         ORDER BY p.source_timestamp DESC, p.msg_id DESC LIMIT 1) AS cand
+    FROM readings r
+)
+SELECT prev.msg_id, prev.application_uri, prev.source_timestamp,
+       CASE WHEN ok THEN c.msg_id END AS prev_msg_id,
+       CASE WHEN ok THEN c.source_timestamp END AS prev_timestamp,
+       CASE WHEN ok THEN c.value END AS prev_value
+FROM prev
+LEFT JOIN readings c ON c.msg_id = prev.cand,
+LATERAL (SELECT prev.source_timestamp - c.source_timestamp <= INTERVAL 3 MINUTE AS ok)
+"""
+
+DEVICE_READING_COUNTS = f"""
+WITH {READINGS_CTE}
+SELECT min(application_uri) AS application_uri, count(*) AS n_readings
+FROM readings WHERE application_uri IS NOT NULL
+GROUP BY lower(rtrim(application_uri))
+"""
+
+BUSIEST_DEVICE_READINGS = f"""
+WITH {READINGS_CTE}
+SELECT msg_id, application_uri, source_timestamp, display_name, value
+FROM readings WHERE lower(rtrim(application_uri)) = 'urn:works-000:cell-01'
+"""
+
+NEWEST_THOUSAND_READINGS = f"""
+WITH {READINGS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY source_timestamp DESC, msg_id DESC) AS INTEGER) AS rank,
+       msg_id, source_timestamp, application_uri, display_name, value
+FROM readings WHERE source_timestamp IS NOT NULL
+ORDER BY source_timestamp DESC, msg_id DESC LIMIT 1000
+"""
+
+_KEYED = f"""
+WITH {READINGS_CTE},
+keyed AS (
+    SELECT *, lower(rtrim(application_uri)) AS dk, lower(rtrim(node_id)) AS nk,
+           lower(rtrim(display_name)) AS tk
+    FROM readings
+    WHERE application_uri IS NOT NULL AND node_id IS NOT NULL AND source_timestamp IS NOT NULL
+)
+"""
+
+SECOND_SPINE = f"""
+{_KEYED}
+SELECT min(application_uri) AS application_uri, min(node_id) AS node_id,
+       date_trunc('second', source_timestamp) AS second, count(*) AS n_readings
+FROM keyed GROUP BY dk, nk, date_trunc('second', source_timestamp)
+"""
+
+
+def _tag_in_second(tag: str) -> str:
+    return f"""(
+        SELECT k.value FROM keyed k
+        WHERE k.dk = s.dk AND k.tk = '{tag.lower()}'
+          AND k.source_timestamp >= s.second AND k.source_timestamp < s.second + INTERVAL 1 SECOND)"""
+
+
+# Per-second pivot with scalar subqueries, which fail on two readings.
+SECOND_PIVOT_BY_SUBQUERY = f"""
+{_KEYED},
+spine AS (
+    SELECT dk, min(application_uri) AS application_uri, min(node_id) AS node_id,
+           date_trunc('second', source_timestamp) AS second
+    FROM keyed GROUP BY dk, nk, date_trunc('second', source_timestamp)
+)
+SELECT application_uri, node_id, second,
+       {_tag_in_second('DipData')} AS DipData,
+       {_tag_in_second('SpikeData')} AS SpikeData,
+       {_tag_in_second('RandomSignedInt32')} AS RandomSignedInt32
+FROM spine s
+"""
+
+
+def _newest_in_hour(tag: str) -> str:
+    return f"""(
+        SELECT k.value FROM keyed k
+        WHERE k.dk = s.dk AND k.tk = '{tag.lower()}'
+          AND k.source_timestamp >= s.hour AND k.source_timestamp < s.hour + INTERVAL 1 HOUR
+        ORDER BY k.source_timestamp DESC, k.msg_id DESC LIMIT 1)"""
+
+
+HOURLY_PIVOT_NEWEST = f"""
+{_KEYED},
+spine AS (
+    SELECT dk, min(application_uri) AS application_uri, min(node_id) AS node_id,
+           date_trunc('hour', source_timestamp) AS hour
+    FROM keyed GROUP BY dk, nk, date_trunc('hour', source_timestamp)
+)
+SELECT application_uri, node_id, hour,
+       {_newest_in_hour('DipData')} AS DipData,
+       {_newest_in_hour('SpikeData')} AS SpikeData,
+       {_newest_in_hour('RandomSignedInt32')} AS RandomSignedInt32
+FROM spine s
+"""
+
+DIPDATA_WITHIN_999MS = f"""
+{_KEYED},
+spine AS (
+    SELECT dk, min(application_uri) AS application_uri, min(node_id) AS node_id,
+           date_trunc('second', source_timestamp) AS second
+    FROM keyed GROUP BY dk, nk, date_trunc('second', source_timestamp)
+)
+SELECT application_uri, node_id, second,
+    (SELECT k.value FROM keyed k
+     WHERE k.dk = s.dk AND k.tk = 'dipdata'
+       AND k.source_timestamp BETWEEN s.second AND s.second + INTERVAL 999 MILLISECOND) AS value
+FROM spine s
+"""
+
+READING_ROW_NUMBERS = f"""
+WITH {READINGS_CTE}
+SELECT msg_id, row_number() OVER (ORDER BY source_timestamp ASC NULLS LAST, msg_id) AS row_id
+FROM readings
+"""
+
+LATE_READINGS_ONE_MINUTE = f"""
+WITH {READINGS_CTE},
+seen AS (
+    SELECT *, max(source_timestamp) OVER (ORDER BY enqueued_at, msg_id
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+    FROM readings
+)
+SELECT msg_id, application_uri, source_timestamp, enqueued_at,
+       (epoch_us(m) - epoch_us(source_timestamp)) / 1e6 AS lateness_seconds
+FROM seen
+WHERE source_timestamp IS NOT NULL AND epoch_us(m) - epoch_us(source_timestamp) > 60000000
+"""
+
+SUBSCRIBED_PAIRS = """
+WITH el AS (
+    SELECT endpoint_url, use_security, unnest(opc_nodes) AS n FROM subscriptions
+), pairs AS (
+    SELECT endpoint_url, n.id AS node_id, max(n.display_name) AS display_name,
+           max(n.publishing_interval) AS publishing_interval, count(*) AS n_listings
+    FROM el WHERE n.id IS NOT NULL GROUP BY endpoint_url, n.id
+), sec AS (
+    SELECT endpoint_url, bool_or(use_security) AS use_security FROM subscriptions GROUP BY endpoint_url
+)
+SELECT p.endpoint_url, p.node_id, p.display_name, p.publishing_interval, s.use_security, p.n_listings
+FROM pairs p LEFT JOIN sec s USING (endpoint_url)
+"""
+
+SUBSCRIBED_READINGS = f"""
+WITH {READINGS_CTE},
+el AS (SELECT endpoint_url, unnest(opc_nodes) AS n FROM subscriptions),
+pairs AS (
+    SELECT endpoint_url, n.id AS node_id, max(n.display_name) AS subscribed_name,
+           max(n.publishing_interval) AS publishing_interval
+    FROM el WHERE n.id IS NOT NULL GROUP BY endpoint_url, n.id
+)
+SELECT r.msg_id, r.endpoint_url, r.node_id, p.subscribed_name, p.publishing_interval, r.source_timestamp, r.value
+FROM readings r JOIN pairs p ON r.endpoint_url = p.endpoint_url AND r.node_id = p.node_id
+"""
+
+UNSUBSCRIBED_PAIRS = f"""
+WITH {READINGS_CTE},
+el AS (SELECT endpoint_url, unnest(opc_nodes) AS n FROM subscriptions),
+pairs AS (SELECT DISTINCT endpoint_url, n.id AS node_id FROM el WHERE n.id IS NOT NULL)
+SELECT r.endpoint_url, r.node_id, count(*) AS n_readings,
+       min(r.source_timestamp) AS first_seen, max(r.source_timestamp) AS last_seen
+FROM readings r
+WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.endpoint_url = r.endpoint_url AND p.node_id = r.node_id)
+GROUP BY r.endpoint_url, r.node_id
+"""
+
+BOTH_FEEDS = """
+SELECT 'tag' AS feed, msg_id, enqueued_at, source, NULL::VARCHAR AS device, body FROM tag_messages
+UNION ALL
+SELECT 'sensor' AS feed, msg_id, enqueued_at, source, device, body FROM sensor_messages
+"""
+
+FLATTENED_SENSOR_ROWS = r"""
+WITH objs AS (
+    SELECT msg_id, enqueued_at, device, body FROM sensor_messages
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+    QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY enqueued_at) = 1
+)
+SELECT msg_id, device,
+    CASE WHEN json_type(body, '$.timeCreated') = 'VARCHAR' THEN
+        try_cast(regexp_replace(json_extract_string(body, '$.timeCreated'), '(\.[0-9]{6})[0-9]+', '\1') AS TIMESTAMPTZ)
+    END AS time_created,
+    CASE WHEN json_type(body, '$.machine.temperature') IN ('DOUBLE','BIGINT','UBIGINT','INTEGER')
+         THEN CAST(json_extract(body, '$.machine.temperature') AS DOUBLE) END AS machine_temperature,
+    CASE WHEN json_type(body, '$.machine.pressure') IN ('DOUBLE','BIGINT','UBIGINT','INTEGER')
+         THEN CAST(json_extract(body, '$.machine.pressure') AS DOUBLE) END AS machine_pressure,
+    CASE WHEN json_type(body, '$.ambient.temperature') IN ('DOUBLE','BIGINT','UBIGINT','INTEGER')
+         THEN CAST(json_extract(body, '$.ambient.temperature') AS DOUBLE) END AS ambient_temperature,
+    CASE WHEN json_type(body, '$.ambient.humidity') IN ('DOUBLE','BIGINT','UBIGINT','INTEGER')
+         THEN CAST(json_extract(body, '$.ambient.humidity') AS DOUBLE) END AS ambient_humidity
+FROM objs
+"""
+
+ROUTED_MESSAGES = f"""
+WITH feeds AS ({BOTH_FEEDS}),
+numbered AS (SELECT *, row_number() OVER () AS rid FROM feeds),
+matched AS (
+    SELECT DISTINCT n.rid, r.destination
+    FROM numbered n JOIN routes r
+      ON (r.source_pattern LIKE '%*' AND starts_with(n.source, left(r.source_pattern, length(r.source_pattern) - 1)))
+      OR (r.source_pattern NOT LIKE '%*' AND n.source = r.source_pattern)
+)
+SELECT m.destination, n.feed, n.msg_id, n.enqueued_at, n.body
+FROM matched m JOIN numbered n USING (rid)
+"""
+
+CURRENT_SCHEMA_VERSION = """
+SELECT version, applied_on FROM schema_versions ORDER BY applied_on DESC, version DESC LIMIT 1
+"""
+
+HOUSING_PAIRS = """
+SELECT f.id, f.crim, f.zn, f.indus, f.chas, f.nox, f.rm, f.age, f.dis, f.rad, f.tax, f.ptratio, f.b, f.lstat, t.medv
+FROM housing_features f JOIN (SELECT DISTINCT id, medv FROM housing_targets) t USING (id)
+"""
+
+_HOUSING_FEATURES = ["crim", "zn", "indus", "chas", "nox", "rm", "age", "dis", "rad", "tax", "ptratio", "b", "lstat"]
+
+HOUSING_QUARTILES = "WITH c AS (SELECT * FROM (" + HOUSING_PAIRS + ") WHERE " + " AND ".join(
+    f"{c} IS NOT NULL" for c in [*_HOUSING_FEATURES, "medv"]
+) + ")\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS feature, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median,
+       quantile_cont({c}, 0.75) AS q3, quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25) AS iqr,
+       CASE WHEN quantile_cont({c}, 0.75) = quantile_cont({c}, 0.25) THEN 1.0
+            ELSE quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25) END AS scale FROM c"""
+    for c in _HOUSING_FEATURES
+)
+
+ALL: dict[str, str] = {
+    "parse_tag_messages": PARSED_TAG_READINGS,
+    "tag_snapshot": TAG_SNAPSHOT_BY_SUBQUERY,
+    "complete_snapshot_rows": COMPLETE_SNAPSHOT_ROWS_BY_SUBQUERY,
+    "previous_tag_value": PREVIOUS_SPIKE_BY_SUBQUERY,
+    "devices_with_data": DEVICE_READING_COUNTS,
+    "device_readings": BUSIEST_DEVICE_READINGS,
+    "newest_readings": NEWEST_THOUSAND_READINGS,
+    "bucket_spine": SECOND_SPINE,
+    "rows_to_columns": SECOND_PIVOT_BY_SUBQUERY,
+    "rows_to_columns_hourly_last": HOURLY_PIVOT_NEWEST,
+    "tag_value_in_second": DIPDATA_WITHIN_999MS,
+    "number_readings": READING_ROW_NUMBERS,
+    "late_reading_report": LATE_READINGS_ONE_MINUTE,
+    "subscription_nodes": SUBSCRIBED_PAIRS,
+    "subscription_filter": SUBSCRIBED_READINGS,
+    "unsubscribed_readings": UNSUBSCRIBED_PAIRS,
+    "fan_in_feeds": BOTH_FEEDS,
+    "flatten_sensor": FLATTENED_SENSOR_ROWS,
+    "route_messages": ROUTED_MESSAGES,
+    "current_schema_version": CURRENT_SCHEMA_VERSION,
+    "housing_training_rows": HOUSING_PAIRS,
+    "robust_stats": HOUSING_QUARTILES,
+}
