@@ -12,7 +12,7 @@ from plantline.functions.time import micros
 from plantline.operators import asof, pivot, positions
 from plantline.session import prepare
 from plantline.sources.messages import parse_tag_messages as _parse
-from plantline.sources.tables import read_table
+from plantline.sources.tables import read_messages, read_table
 
 SNAPSHOT_TAGS = ("DipData", "SpikeData", "RandomSignedInt32")
 LOOK_BACK = dt.timedelta(minutes=3)
@@ -22,7 +22,7 @@ BUSIEST_DEVICE = "urn:works-000:cell-01"
 def readings(spark: SparkSession, root: str) -> DataFrame:
     """Typed long readings, one per distinct msg_id, from stored tag messages."""
     prepare(spark)
-    return _parse(read_table(spark, root, "tag_messages"))
+    return _parse(read_messages(spark, root, "tag_messages"))
 
 
 def parse_tag_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -11,12 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantline.functions.json import (
-    json_number,
-    json_scalar_text,
-    parse_json_object,
-    variant_at,
-)
+from plantline.functions.json import json_number, json_scalar_text
 
 READING_COLUMNS = [
     "msg_id",
@@ -53,7 +48,21 @@ def json_timestamp(v: Column) -> Column:
     """A JSON string read as a UTC timestamp, extra fraction digits dropped;
     NULL when absent, not a string, or not a timestamp."""
     text = F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
-    return F.try_to_timestamp(text)
+    return text.try_cast("timestamp")
+
+
+def object_fields(text: Column, fields: list[str]) -> Column:
+    """The named top-level fields of a JSON object as a struct of VARIANTs.
+
+    NULL when the text is NULL, not JSON, or not an object; a missing field
+    is NULL. One cast walks the object once, instead of one path lookup per field.
+    """
+    spec = ", ".join(f"`{f}`: variant" for f in fields)
+    return F.try_variant_get(F.try_parse_json(text), "$", f"struct<{spec}>")
+
+
+def _text(v: Column) -> Column:
+    return F.try_variant_get(v, "$", "string")
 
 
 def earliest_delivery(df: DataFrame, key: str = "msg_id", at: str = "enqueued_at") -> DataFrame:
@@ -67,6 +76,9 @@ def earliest_delivery(df: DataFrame, key: str = "msg_id", at: str = "enqueued_at
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+TAG_FIELDS = ["NodeId", "EndpointUrl", "ApplicationUri", "DisplayName", "Value"]
+
+
 def parse_tag_messages(raw: DataFrame) -> DataFrame:
     """Typed long readings from raw tag messages, one per distinct ``msg_id``.
 
@@ -74,21 +86,21 @@ def parse_tag_messages(raw: DataFrame) -> DataFrame:
     Keys match with exact case. ``value`` is the tag value when it is a JSON
     number; ``value_text`` is its text (strings unquoted, ``true``, ``12.5``).
     """
-    v = parse_json_object(F.col("body"))
-    val = variant_at(F.col("_v"), "$.Value.Value")
+    inner = F.try_variant_get(F.col("_o.Value"), "$", "struct<Value: variant, SourceTimestamp: variant>")
     parsed = (
-        raw.select("msg_id", "enqueued_at", v.alias("_v"))
-        .where(F.col("_v").isNotNull())
+        raw.select("msg_id", "enqueued_at", object_fields(F.col("body"), TAG_FIELDS).alias("_o"))
+        .where(F.col("_o").isNotNull())
+        .select("msg_id", "enqueued_at", "_o", inner.alias("_val"))
         .select(
             "msg_id",
             "enqueued_at",
-            json_timestamp(variant_at(F.col("_v"), "$.Value.SourceTimestamp")).alias("source_timestamp"),
-            F.try_variant_get(F.col("_v"), "$.NodeId", "string").alias("node_id"),
-            F.try_variant_get(F.col("_v"), "$.EndpointUrl", "string").alias("endpoint_url"),
-            F.try_variant_get(F.col("_v"), "$.ApplicationUri", "string").alias("application_uri"),
-            F.try_variant_get(F.col("_v"), "$.DisplayName", "string").alias("display_name"),
-            json_number(val).alias("value"),
-            json_scalar_text(val).alias("value_text"),
+            json_timestamp(F.col("_val.SourceTimestamp")).alias("source_timestamp"),
+            _text(F.col("_o.NodeId")).alias("node_id"),
+            _text(F.col("_o.EndpointUrl")).alias("endpoint_url"),
+            _text(F.col("_o.ApplicationUri")).alias("application_uri"),
+            _text(F.col("_o.DisplayName")).alias("display_name"),
+            json_number(F.col("_val.Value")).alias("value"),
+            json_scalar_text(F.col("_val.Value")).alias("value_text"),
         )
     )
     return earliest_delivery(parsed).select(*READING_COLUMNS)
@@ -101,16 +113,22 @@ def flatten_sensor(raw: DataFrame) -> DataFrame:
     a DOUBLE only when the field is a JSON number, NULL when it or its parent
     is absent or null. Extra fields are ignored.
     """
-    v = parse_json_object(F.col("body"))
-    measures = [json_number(variant_at(F.col("_v"), p)).alias(n) for n, p in SENSOR_PATHS.items()]
+    groups = F.struct(
+        *[
+            F.try_variant_get(F.col(f"_o.{g}"), "$", "struct<temperature: variant, pressure: variant, humidity: variant>").alias(g)
+            for g in ("machine", "ambient")
+        ]
+    )
+    measures = [json_number(F.col(f"_g.{p.split('.')[1]}.{p.split('.')[2]}")).alias(n) for n, p in SENSOR_PATHS.items()]
     parsed = (
-        raw.select("msg_id", "enqueued_at", "device", v.alias("_v"))
-        .where(F.col("_v").isNotNull())
+        raw.select("msg_id", "enqueued_at", "device", object_fields(F.col("body"), ["timeCreated", "machine", "ambient"]).alias("_o"))
+        .where(F.col("_o").isNotNull())
+        .select("msg_id", "enqueued_at", "device", "_o", groups.alias("_g"))
         .select(
             "msg_id",
             "enqueued_at",
             "device",
-            json_timestamp(variant_at(F.col("_v"), "$.timeCreated")).alias("time_created"),
+            json_timestamp(F.col("_o.timeCreated")).alias("time_created"),
             *measures,
         )
     )

@@ -41,3 +41,21 @@ def table_scan(
     if columns:
         df = df.select(*columns)
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's cores when its scan has fewer splits.
+
+    Parsing JSON is CPU-bound; a table stored as a single row group scans as
+    one task. Large inputs already have more splits than cores and pass
+    through unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_messages(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Load a table of raw broker messages for parsing (see ``spread``)."""
+    return spread(read_table(spark, root, name))
