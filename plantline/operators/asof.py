@@ -82,11 +82,12 @@ def latest_earlier(
         .orderBy(F.col(ts).asc(), F.col(tiebreak).asc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    found = staged
-    for name in lookups:
-        payload = F.struct(*[F.col(c) for c in fields])
-        latest = F.last(F.when(F.col(hit_cols[name]), payload), ignorenulls=True).over(w)
-        found = found.withColumn(name, latest)
+    payload = F.struct(*[F.col(c) for c in fields])
+    latest = [
+        F.last(F.when(F.col(hit_cols[name]), payload), ignorenulls=True).over(w).alias(name) for name in lookups
+    ]
+    # All lookups in one projection share one Window operator.
+    found = staged.select("*", *latest)
 
     out_cols = list(df.columns)
     result = found.where(F.col("_chunk") == F.col("_own_chunk"))
