@@ -1,0 +1,63 @@
+"""Scoring with user-supplied ONNX models.
+
+The model bytes are broadcast once; each task opens one inference session
+and scores its partition in Arrow batches. Each graph input is fed one
+column shaped ``[n, 1]`` in the input's declared element type; rows with a
+NULL input are not sent to the model and get a NULL score.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+_NUMPY_TYPES = {"tensor(float)": np.float32, "tensor(double)": np.float64, "tensor(int64)": np.int64}
+
+
+def predict_onnx(
+    df: DataFrame,
+    model_bytes: bytes,
+    inputs: Mapping[str, str],
+    output: str | None = None,
+    out_col: str = "prediction",
+) -> DataFrame:
+    """``df`` plus ``out_col``: the model's output for each row.
+
+    ``inputs`` maps graph input names to columns of ``df``; ``output`` names
+    the graph output to read (the first one when None).
+    """
+    spark = df.sparkSession
+    model = spark.sparkContext.broadcast(bytes(model_bytes))
+    feeds = dict(inputs)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import onnxruntime as ort
+
+        session = ort.InferenceSession(model.value, providers=["CPUExecutionProvider"])
+        kinds = {i.name: i.type for i in session.get_inputs()}
+        for name, kind in kinds.items():
+            if name not in feeds:
+                raise ValueError(f"no column given for model input {name}")
+            if kind not in _NUMPY_TYPES:
+                raise ValueError(f"unsupported model input type {kind} for {name}")
+        wanted = [output] if output else [session.get_outputs()[0].name]
+        for pdf in batches:
+            result = np.full(len(pdf), np.nan)
+            complete = pdf[list(feeds.values())].notna().all(axis=1).to_numpy()
+            if complete.any():
+                sub = pdf.loc[complete]
+                feed = {
+                    name: sub[col].to_numpy(dtype=_NUMPY_TYPES[kinds[name]]).reshape(-1, 1)
+                    for name, col in feeds.items()
+                }
+                result[complete] = np.asarray(session.run(wanted, feed)[0], dtype=np.float64).reshape(-1)
+            out = pdf.copy()
+            out[out_col] = pd.Series(result, index=pdf.index).where(complete, None)
+            yield out
+
+    schema = StructType([*df.schema.fields, StructField(out_col, DoubleType())])
+    return df.mapInPandas(score, schema)
