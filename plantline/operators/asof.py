@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from plantline.functions.time import micros
 
 
+_NULL_BUCKETS = 1024
+
+
 def _to_micros(d: dt.timedelta | int) -> int:
     if isinstance(d, dt.timedelta):
         return int(d / dt.timedelta(microseconds=1))
@@ -58,21 +61,24 @@ def latest_earlier(
 
     fields = [ts, *[c for c in carry if c != ts]]
     hit_cols = {name: f"_hit_{i}" for i, name in enumerate(lookups)}
+    valid = F.col(key).isNotNull() & F.col(ts).isNotNull()
     any_hit = None
-    for name, cond in lookups.items():
+    for cond in lookups.values():
         flag = F.coalesce(cond, F.lit(False))
         any_hit = flag if any_hit is None else (any_hit | flag)
 
-    valid = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-    invalid = df.where(F.col(key).isNull() | F.col(ts).isNull())
-
     us = micros(ts)
-    own_chunk = F.floor(us / F.lit(chunk_us))
+    # Rows without key or time are never found and find nothing; they pass
+    # through the same window, spread over hash buckets so they form no hot group.
+    own_chunk = F.when(valid, F.floor(us / F.lit(chunk_us))).otherwise(
+        F.lit(-1) - F.pmod(F.xxhash64(F.col(tiebreak)), F.lit(_NULL_BUCKETS))
+    )
     # A row is a candidate for later chunks that start within `within` after it.
-    last_chunk = F.when(any_hit, F.floor((us + F.lit(within_us)) / F.lit(chunk_us))).otherwise(own_chunk)
-    staged = valid.select(
+    last_chunk = F.when(valid & any_hit, F.floor((us + F.lit(within_us)) / F.lit(chunk_us))).otherwise(own_chunk)
+    staged = df.select(
         "*",
-        *[F.coalesce(c, F.lit(False)).alias(hit_cols[n]) for n, c in lookups.items()],
+        *[(F.coalesce(c, F.lit(False)) & valid).alias(hit_cols[n]) for n, c in lookups.items()],
+        valid.alias("_valid"),
         own_chunk.alias("_own_chunk"),
         F.explode(F.sequence(own_chunk, last_chunk)).alias("_chunk"),
     )
@@ -89,20 +95,15 @@ def latest_earlier(
     # All lookups in one projection share one Window operator.
     found = staged.select("*", *latest)
 
-    out_cols = list(df.columns)
     result = found.where(F.col("_chunk") == F.col("_own_chunk"))
     limited = [
         F.when(
-            micros(ts) - micros(F.col(name)[ts]) <= F.lit(within_us),
+            F.col("_valid") & (micros(ts) - micros(F.col(name)[ts]) <= F.lit(within_us)),
             F.col(name),
         ).alias(name)
         for name in lookups
     ]
-    result = result.select(*out_cols, *limited)
-
-    struct_type = found.schema[next(iter(lookups))].dataType
-    nulls = [F.lit(None).cast(struct_type).alias(name) for name in lookups]
-    return result.unionByName(invalid.select(*out_cols, *nulls))
+    return result.select(*df.columns, *limited)
 
 
 def tag_snapshot(
