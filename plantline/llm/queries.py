@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.llm import language, licenses, mixing, packing, quality, simhash, tokens
+from plantline.llm import language, licenses, mixing, packing, quality, simhash, tokens, vectors
 from plantline.sources.tables import read_table
 
 
@@ -62,3 +62,8 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents as packed training sequences of 2,048 token ids."""
     return packing.pack_sequences(read_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings within their label, at a cosine of 0.93."""
+    return vectors.embedding_groups(read_table(spark, root, "embeddings"))
