@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantline.llm.staging import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -49,6 +51,19 @@ def _copies(rate: Column, key: Column, seed: int) -> Column:
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
 
 
+def _sized(docs: DataFrame, text_col: str, source_col: str, *columns: Column) -> DataFrame:
+    size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint")
+    return docs.select(*columns, F.col(source_col).alias("source"), size.alias("size"))
+
+
+def _rates(sized: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """``of`` (the source), ``source_size``, ``target`` and ``rate``; one row a source."""
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    rates = source_targets(sizes, weights, share, most).withColumn("rate", rate).withColumnRenamed("source", "of")
+    return stored(rates, "source-rates")  # with its size known, few sources are sent to the documents, not the reverse
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = (3, 1, 2),
@@ -66,15 +81,28 @@ def mix_sources(
     null text has size 0; a null source is a source of its own. A source without
     words has target 0 and its documents no copies. Repeated rows share one decision.
     """
-    sized = docs.select(
-        F.col(id_col).alias("doc_id"),
-        F.col(source_col).alias("source"),
-        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-    )
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "of")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    mixed = sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).withColumn("copies", _copies(rate, F.col("doc_id"), seed))
+    sized = _sized(docs, text_col, source_col, F.col(id_col).alias("doc_id"))
+    rates = _rates(sized, weights, share, most)
+    mixed = sized.join(rates, F.col("source").eqNullSafe(F.col("of")))
+    mixed = mixed.withColumn("copies", _copies(F.col("rate"), F.col("doc_id"), seed))
     return mixed.select(
         "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )
+
+
+def repeat_documents(
+    docs: DataFrame,
+    weights: Sequence[float] = (3, 1, 2),
+    share: float = 1.5,
+    most: float = 2.0,
+    seed: int = 42,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
+    """``docs`` with each row as often as ``mix_sources`` takes it."""
+    rates = _rates(_sized(docs, text_col, source_col), weights, share, most).select("of", "rate")
+    rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), F.col(id_col).alias("id"))
+    mixed = rows.join(rates, F.col("source").eqNullSafe(F.col("of")))
+    copies = F.array_repeat(F.lit(0), _copies(F.col("rate"), F.col("id"), seed))
+    return mixed.select("row", F.explode(copies)).select("row.*")

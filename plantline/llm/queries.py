@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.llm import language, licenses, mixing, packing, quality, simhash, tokens, vectors
+from plantline.llm import contamination, language, licenses, mixing, packing, quality, repeats, simhash, tokens, vectors
 from plantline.sources.tables import read_table
 
 
@@ -67,3 +67,13 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all embeddings within their label, at a cosine of 0.93."""
     return vectors.embedding_groups(read_table(spark, root, "embeddings"))
+
+
+def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that stand in a ten-word passage of the benchmark."""
+    return contamination.find_benchmark_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur twice or more."""
+    return repeats.remove_repeats(read_table(spark, root, "documents"), length=400)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from plantline.llm.mixing import mix_sources, source_targets
+from plantline.llm.mixing import mix_sources, repeat_documents, source_targets
 
 
 def reshared(sizes, weights, share, most):
@@ -54,3 +54,9 @@ def test_mix(spark):
     assert all(abs(taken[s] - target[s]) < 0.05 * target[s] for s in "ac")
     assert sorted(mix_sources(docs.repartition(7)).collect(), key=str) == sorted(got, key=str)
     assert mix_sources(docs.limit(0)).count() == 0
+    repeated = repeat_documents(docs)
+    assert repeated.columns == docs.columns
+    counts = {}
+    for r in got:
+        counts[r.doc_id] = counts.get(r.doc_id, 0) + r.copies
+    assert {r.doc_id: r["count"] for r in repeated.groupBy("doc_id").count().collect()} == {d: n for d, n in counts.items() if n}
