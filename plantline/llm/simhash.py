@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from plantline.llm.batches import by_bytes
 from plantline.llm.components import connected_components
+from plantline.llm.staging import stored
 from plantline.session import checkpoint_root
 
 SEGMENTS, SEGMENT_BITS = 4, 16
@@ -163,8 +164,10 @@ def simhash_groups(
     named = distinct.join(parts, distinct.fp == parts.node, "left").select(
         "fp", "first_id", F.coalesce("component", "fp").alias("part")
     )
-    smallest = named.groupBy("part").agg(F.min("first_id").alias("component_id"))
-    by_print = named.join(smallest, "part").select("fp", "component_id")
+    # Stored sides let the joins split a group that very many documents are in.
+    named = stored(named, "named-prints")
+    smallest = stored(named.groupBy("part").agg(F.min("first_id").alias("component_id")), "print-groups")
+    by_print = stored(named.join(smallest, "part").select("fp", "component_id"), "grouped-prints")
     return prints.join(by_print, "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )

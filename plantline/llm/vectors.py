@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantline.llm.components import connected_components
+from plantline.llm.staging import stored
 from plantline.session import checkpoint_root
 
 #: Vectors in a tile. Two tiles of 1,024 dimensions take about 50 MB while compared.
@@ -204,10 +205,13 @@ def embedding_groups(
         .join(parts.withColumnRenamed("node", "rep"), "rep", "left")
         .withColumn("part", F.coalesce("component", "rep"))
     )
-    smallest = named.groupBy("part").agg(F.min("first_id").alias("component_id"))
+    # Stored sides let the joins split a group that very many vectors are in.
+    named = stored(named, "named-vectors")
+    smallest = stored(named.groupBy("part").agg(F.min("first_id").alias("component_id")), "vector-groups")
     by_vector = named.join(smallest, "part").select(
         "same", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
     )
+    by_vector = stored(by_vector, "grouped-vectors")
     component = F.when(F.col("same").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
     return (
         rows.select("vec_id", "same")
