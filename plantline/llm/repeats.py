@@ -38,10 +38,16 @@ _BASE = 0x100000001B3
 _LETTERS = np.random.default_rng(400).integers(0, 1 << 64, 256, dtype=np.uint64)
 
 
+_tables: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+    """The first ``n`` powers; each worker keeps the longest table it has needed."""
+    if base not in _tables or len(_tables[base]) < n:
+        table = np.full(max(n, 1 << 16), base, np.uint64)
+        table[0] = 1
+        _tables[base] = np.multiply.accumulate(table)
+    return _tables[base][:n]
 
 
 class SpanHashes:
@@ -241,7 +247,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(id_col, text).alias("key"))
     long = rows.where(F.octet_length("text") >= length).select("key", "text")
     runs = stored(long.mapInArrow(_anchor_rows(length), "key bigint, start int, n int, offset int, anchor bigint"), "anchors")
-    twice = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Stored, so that the join can split an anchor that very many documents have.
+    twice = stored(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     suspects = (
         runs.join(twice, "anchor", "left_semi").groupBy("key").agg(F.collect_list(F.struct("start", "n", "offset")).alias("runs"))
     )
