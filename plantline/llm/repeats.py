@@ -143,18 +143,22 @@ def _pieces(length: int, with_ends: bool):
             )
             yield first, last - first + 1, core - first, same_core.view(np.int64), content.view(np.int64), ends
 
+    names = ["core", "content", "n", *(("left", "ends") if with_ends else ("key", "start"))]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in by_bytes(batches):
+            found: list[list] = [[] for _ in names]
+            all_ends: list[bytes] = []
             for key, text, runs in zip(*(part.column(c).to_pylist() for c in ("key", "text", "runs"))):
                 for first, n, left, core, content, ends in of_text(text, runs):
-                    columns = [pa.array(core), pa.array(content), pa.array(n.astype(np.int32))]
-                    if with_ends:
-                        columns += [pa.array(left.astype(np.int32)), pa.array(ends, pa.binary())]
-                    else:
-                        columns += [pa.array(np.full(len(n), key)), pa.array(first.astype(np.int32))]
-                    yield pa.RecordBatch.from_arrays(
-                        columns, ["core", "content", "n", *(("left", "ends") if with_ends else ("key", "start"))]
-                    )
+                    rest = (left.astype(np.int32),) if with_ends else (np.full(len(n), key), first.astype(np.int32))
+                    for column, values in zip(found, (core, content, n.astype(np.int32), *rest)):
+                        column.append(values)
+                    all_ends += ends or []
+            columns = [pa.array(np.concatenate(c)) for c in found if c]
+            if with_ends:
+                columns.append(pa.array(all_ends, pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return run
 
