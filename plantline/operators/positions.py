@@ -14,12 +14,10 @@ running maxima in arrival order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from plantline.session import checkpoint_root
 
@@ -72,24 +70,6 @@ def dense_row_ids(
     return out.drop("_pid", "_local", "_before")
 
 
-def _running_max_partition(val_col: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        for pdf in batches:
-            vals = pdf[val_col].astype("float64")
-            prior = vals.cummax().shift(1)
-            if carry is not None:
-                prior = prior.fillna(carry).clip(lower=carry)
-            top = vals.max()
-            if pd.notna(top):
-                carry = top if carry is None else max(carry, top)
-            out = pdf.copy()
-            out["_prior_max"] = prior.astype("float64")
-            yield out
-
-    return run
-
-
 def prior_running_max(
     df: DataFrame,
     order_by: Sequence[Column],
@@ -101,17 +81,15 @@ def prior_running_max(
     before each row in ``order_by`` order (NULL values ignored; NULL if none).
 
     ``order_by`` must be a total order. ``value_us`` is a BIGINT (for
-    example microseconds). Inside a range partition the running maximum is
-    one pass over the sorted Arrow batches; earlier partitions contribute
-    their maxima as offsets, one row per partition.
+    example microseconds). Inside a range partition a window runs over the
+    rows before; earlier partitions contribute their maxima, one row per partition.
     """
-    staged = _range_staged(df.withColumn("_val", value_us.cast("bigint")), order_by, partitions)
-    schema = StructType([*staged.schema.fields, StructField("_prior_max", DoubleType())])
-    local = staged.mapInPandas(_running_max_partition("_val"), schema).checkpoint(eager=True)
-    offsets = _offsets(local, F.col("_val"), F.max, F.max)
-    prior = F.greatest(F.col("_prior_max").cast("bigint"), F.col("_before"))
-    out = local.join(F.broadcast(offsets), "_pid").withColumn(out_col, prior)
-    return out.drop("_pid", "_local", "_val", "_prior_max", "_before")
+    staged = _range_staged(df.withColumn("_val", value_us.cast("bigint")), order_by, partitions).checkpoint(eager=True)
+    before = Window.partitionBy("_pid").orderBy("_local").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = _offsets(staged, F.col("_val"), F.max, F.max)
+    prior = F.greatest(F.max("_val").over(before), F.col("_before"))
+    out = staged.join(F.broadcast(offsets), "_pid").withColumn(out_col, prior)
+    return out.drop("_pid", "_local", "_val", "_before")
 
 
 def exact_quantiles(

@@ -17,13 +17,14 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from plantline.functions.json import is_json_number
 from plantline.functions.text import device_key
-from plantline.operators.sizing import broadcast_if_small
+from plantline.operators.positions import dense_row_ids
+from plantline.sources import sinks
 
 REGISTRY_SCHEMA = StructType(
     [
@@ -157,12 +158,11 @@ def score_by_key(
 ) -> DataFrame:
     """Score each row with the newest model of its own device.
 
-    The per-device model table is joined on ``lower(rtrim(key))``; it is
-    broadcast when its measured size allows, else shuffled. Rows of devices
+    The per-device model table is joined on ``lower(rtrim(key))``; Spark picks
+    the kind of join by size. Rows of devices
     without a usable model keep a NULL score and NULL ``model_id``.
     """
     models = current_models(registry).select("device_key", "model_id", *MODEL_FIELDS)
-    models = broadcast_if_small(models)
     joined = df.withColumn("_dk", device_key(key)).join(models, F.col("_dk") == F.col("device_key"), "left")
     scored = joined.withColumn(output, model_score({f: F.col(f) for f in features}))
     return scored.drop("_dk", "device_key", *MODEL_FIELDS)
@@ -214,14 +214,14 @@ def linear_payload(
     input_type: str = "double",
     output: str = "variable1",
 ) -> bytes:
-    """UTF-8 JSON payload of a fitted linear model (numbers keep full precision)."""
+    """UTF-8 JSON payload of a fitted linear model (numbers as given, in full precision)."""
     doc = {
         "inputs": [{"name": n, "type": input_type} for n in names],
         "output": output,
-        "center": [float(c) for c in center],
-        "scale": [float(s) for s in scale],
-        "coef": [float(c) for c in coef],
-        "intercept": float(intercept),
+        "center": list(center),
+        "scale": list(scale),
+        "coef": list(coef),
+        "intercept": intercept,
     }
     return json.dumps(doc, separators=(",", ":")).encode("utf-8")
 
@@ -241,15 +241,16 @@ def registry_listing(registry: DataFrame) -> DataFrame:
     )
 
 
-def next_ids(
-    spark: SparkSession,
-    registry: DataFrame,
-    rows: DataFrame,
-    order_by: Sequence[Column],
-) -> DataFrame:
-    """``rows`` with ``id`` = largest registry id + position in ``order_by`` (from 1)."""
-    from plantline.operators.positions import dense_row_ids
+def register(registry: DataFrame, rows: DataFrame, target: str, order_by: Sequence[Column]) -> DataFrame:
+    """Append ``rows`` to the registry at ``target`` and return just those, with their ids.
 
-    base = registry.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    numbered = dense_row_ids(rows, order_by, id_col="_k")
-    return numbered.withColumn("id", base + F.col("_k")).drop("_k")
+    Ids continue from the largest one stored there, in ``order_by`` order without
+    gaps. A target that does not exist yet starts as a copy of ``registry``. One
+    writer at a time is assumed.
+    """
+    spark = rows.sparkSession
+    sinks.materialize_table(registry, target, REGISTRY_SCHEMA, mode="ignore")
+    last = sinks.read_target(spark, target, REGISTRY_SCHEMA).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    numbered = dense_row_ids(rows, order_by, id_col="id", start=last + 1).checkpoint()
+    sinks.append_rows(numbered, target, REGISTRY_SCHEMA)
+    return sinks.conform(numbered, REGISTRY_SCHEMA)

@@ -6,69 +6,30 @@ it equals the source exactly. Matching is case-sensitive and NULL matches
 nothing. A message reaches each matching destination once, however many of
 its routes match.
 
-Route tables are configuration: their size is checked, and when small they
-become one array expression evaluated per message, map-side, with no join
-and no shuffle. Beyond the bound, exact patterns are joined on equality
-(a plain equi-join Spark can shuffle or broadcast) while prefix patterns,
-which a join cannot index, stay inline.
+Sources are few, messages many: each distinct source is matched once, by
+joining it and all its beginnings with the patterns on equality.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_INLINE_ROUTES = 1000
 
-
-def _destinations(source: Column, rules: list[tuple[str, str, bool]]) -> Column:
-    """Distinct destinations whose rule matches ``source`` (an empty array if none)."""
-    hits = []
-    for pattern, destination, prefix in rules:
-        cond = source.startswith(F.lit(pattern)) if prefix else (source == F.lit(pattern))
-        hits.append(F.when(cond, F.lit(destination)))
-    if not hits:
-        return F.array().cast("array<string>")
-    return F.array_distinct(F.filter(F.array(*hits), lambda d: d.isNotNull()))
+def source_destinations(sources: DataFrame, routes: DataFrame, source_col: str = "source") -> DataFrame:
+    """Distinct (source, destination) pairs of the routes that match."""
+    source = F.col(source_col)
+    beginnings = F.transform(F.sequence(F.lit(0), F.length(source)), lambda n: F.concat(source.substr(F.lit(1), n), F.lit("*")))
+    # A pattern ending in * is never an exact one, so a source that ends in * only matches by its beginnings.
+    exact = F.when(source.endswith("*"), F.array().cast("array<string>")).otherwise(F.array(source))
+    patterns = sources.select(source_col).where(source.isNotNull()).distinct().select(
+        source_col, F.explode(F.concat(exact, beginnings)).alias("source_pattern")
+    )
+    targets = routes.where(F.col("destination").isNotNull()).select("source_pattern", "destination")
+    return patterns.join(targets, "source_pattern").select(source_col, "destination").distinct()
 
 
 def route_by_source(messages: DataFrame, routes: DataFrame, source_col: str = "source") -> DataFrame:
     """One row per message and distinct matching destination; unmatched messages are dropped."""
-    rows = (
-        routes.select("source_pattern", "destination")
-        .where(F.col("source_pattern").isNotNull() & F.col("destination").isNotNull())
-        .distinct()
-        .limit(MAX_INLINE_ROUTES + 1)
-        .collect()
-    )
-    prefix_rules = [(r[0][:-1], r[1], True) for r in rows if r[0].endswith("*")]
-    exact_rules = [(r[0], r[1], False) for r in rows if not r[0].endswith("*")]
-    src = F.col(source_col)
-    if len(rows) <= MAX_INLINE_ROUTES:
-        dest = _destinations(src, prefix_rules + exact_rules)
-        return messages.select("*", F.explode(dest).alias("destination"))
-
-    # Large route tables: prefixes inline, exact patterns through a join.
-    all_prefix = (
-        routes.where(F.col("source_pattern").endswith("*"))
-        .select("source_pattern", "destination")
-        .distinct()
-        .limit(MAX_INLINE_ROUTES + 1)
-        .collect()
-    )
-    if len(all_prefix) > MAX_INLINE_ROUTES:
-        raise ValueError(f"more than {MAX_INLINE_ROUTES} prefix routes")
-    prefix_rules = [(r[0][:-1], r[1], True) for r in all_prefix]
-    with_p = messages.withColumn("_pd", _destinations(src, prefix_rules))
-    by_prefix = with_p.select(*messages.columns, F.explode("_pd").alias("destination"))
-    exact = (
-        routes.where(~F.col("source_pattern").endswith("*"))
-        .select(F.col("source_pattern").alias("_pattern"), "destination")
-        .distinct()
-    )
-    by_exact = (
-        with_p.join(exact, src == F.col("_pattern"))
-        .where(~F.array_contains(F.col("_pd"), F.col("destination")))
-        .select(*messages.columns, "destination")
-    )
-    return by_prefix.unionByName(by_exact)
+    pairs = source_destinations(messages, routes, source_col)
+    return messages.join(pairs, source_col).select(*messages.columns, "destination")

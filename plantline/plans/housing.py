@@ -142,9 +142,7 @@ def train_housing_model(spark: SparkSession, root: str, target: str | None = Non
         "format",
         "data",
     )
-    numbered = reg.next_ids(spark, existing, new_row, [F.col("format")])
-    sinks.append_rows(numbered, target, reg.REGISTRY_SCHEMA)
-    model_id = spark.read.parquet(target).agg(F.max("id")).first()[0]
+    model_id = reg.register(existing, new_row, target, [F.col("format")]).first()["id"]
     return spark.createDataFrame(
         [(int(model_id), metrics["n_rows"], metrics["r2"], metrics["mse"], bool(check["passed"]))],
         "model_id bigint, n_rows bigint, r2 double, mse double, passed boolean",

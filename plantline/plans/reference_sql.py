@@ -117,7 +117,7 @@ keyed AS (
     SELECT *, lower(rtrim(application_uri)) AS dk, lower(rtrim(node_id)) AS nk,
            lower(rtrim(display_name)) AS tk
     FROM readings
-    WHERE application_uri IS NOT NULL AND node_id IS NOT NULL AND source_timestamp IS NOT NULL
+    WHERE application_uri IS NOT NULL AND source_timestamp IS NOT NULL
 )
 """
 
@@ -125,7 +125,7 @@ SECOND_SPINE = f"""
 {_KEYED}
 SELECT min(application_uri) AS application_uri, min(node_id) AS node_id,
        date_trunc('second', source_timestamp) AS second, count(*) AS n_readings
-FROM keyed GROUP BY dk, nk, date_trunc('second', source_timestamp)
+FROM keyed WHERE nk IS NOT NULL GROUP BY dk, nk, date_trunc('second', source_timestamp)
 """
 
 
@@ -142,7 +142,7 @@ SECOND_PIVOT_BY_SUBQUERY = f"""
 spine AS (
     SELECT dk, min(application_uri) AS application_uri, min(node_id) AS node_id,
            date_trunc('second', source_timestamp) AS second
-    FROM keyed GROUP BY dk, nk, date_trunc('second', source_timestamp)
+    FROM keyed WHERE nk IS NOT NULL GROUP BY dk, nk, date_trunc('second', source_timestamp)
 )
 SELECT application_uri, node_id, second,
        {_tag_in_second('DipData')} AS DipData,
@@ -165,7 +165,7 @@ HOURLY_PIVOT_NEWEST = f"""
 spine AS (
     SELECT dk, min(application_uri) AS application_uri, min(node_id) AS node_id,
            date_trunc('hour', source_timestamp) AS hour
-    FROM keyed GROUP BY dk, nk, date_trunc('hour', source_timestamp)
+    FROM keyed WHERE nk IS NOT NULL GROUP BY dk, nk, date_trunc('hour', source_timestamp)
 )
 SELECT application_uri, node_id, hour,
        {_newest_in_hour('DipData')} AS DipData,
@@ -179,7 +179,7 @@ DIPDATA_WITHIN_999MS = f"""
 spine AS (
     SELECT dk, min(application_uri) AS application_uri, min(node_id) AS node_id,
            date_trunc('second', source_timestamp) AS second
-    FROM keyed GROUP BY dk, nk, date_trunc('second', source_timestamp)
+    FROM keyed WHERE nk IS NOT NULL GROUP BY dk, nk, date_trunc('second', source_timestamp)
 )
 SELECT application_uri, node_id, second,
     (SELECT k.value FROM keyed k

@@ -10,7 +10,6 @@ from plantline.functions.text import device_key, matches_ignoring_case
 from plantline.operators import registry as reg
 from plantline.plans import tags
 from plantline.session import prepare, work_dir
-from plantline.sources import sinks
 from plantline.sources.tables import read_table
 
 SHARED_TAG_PAYLOAD = reg.linear_payload(
@@ -72,10 +71,7 @@ def register_per_device(
         F.lit("linear-json").alias("format"),
         F.lit(payload).alias("data"),
     )
-    numbered = reg.next_ids(spark, existing, rows, [F.col("application_uri").asc()])
-    sinks.append_rows(numbered, target, reg.REGISTRY_SCHEMA)
-    written = spark.read.parquet(target)
-    return written.select("id", "application_uri", "description", "format", "data")
+    return reg.register(existing, rows, target, [F.col("application_uri").asc()])
 
 
 def register_model_per_device(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.operators.sizing import broadcast_if_small
 from plantline.plans import tags
 from plantline.session import prepare
 from plantline.sources.tables import read_table
@@ -54,7 +53,7 @@ def subscription_nodes(spark: SparkSession, root: str) -> DataFrame:
 
 def subscription_filter(spark: SparkSession, root: str) -> DataFrame:
     """Readings of subscribed pairs, with the pair's display name and interval."""
-    pairs = broadcast_if_small(subscribed_pairs(spark, root).drop("n_listings"))
+    pairs = subscribed_pairs(spark, root).drop("n_listings")
     reads = tags.readings(spark, root)
     return reads.join(pairs, ["endpoint_url", "node_id"]).select(
         "msg_id", "endpoint_url", "node_id", "subscribed_name", "publishing_interval", "source_timestamp", "value"
@@ -63,7 +62,7 @@ def subscription_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def unsubscribed_readings(spark: SparkSession, root: str) -> DataFrame:
     """Per (endpoint, node) with readings but no subscription: counts and time span."""
-    pairs = broadcast_if_small(subscribed_pairs(spark, root).select("endpoint_url", "node_id"))
+    pairs = subscribed_pairs(spark, root).select("endpoint_url", "node_id")
     reads = tags.readings(spark, root)
     # NULL endpoint or node never matches a pair; null-safe grouping keeps them.
     unmatched = reads.join(

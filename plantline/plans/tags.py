@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from plantline.functions.text import device_key, matches_ignoring_case
 from plantline.functions.time import micros
 from plantline.operators import asof, pivot, positions
-from plantline.session import prepare
+from plantline.session import prepare, work_dir
+from plantline.sources import sinks
 from plantline.sources.messages import parse_tag_messages as _parse
 from plantline.sources.tables import read_messages, read_table
 
@@ -147,3 +148,18 @@ def late_reading_report(spark: SparkSession, root: str, allowance: dt.timedelta
         "enqueued_at",
         (lateness / F.lit(1_000_000.0)).alias("lateness_seconds"),
     )
+
+
+def load_snapshot_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append the snapshot rows to the wide table in two loads, with ids that continue from its largest.
+
+    The first load takes readings before 5 March 2026, the second all others.
+    One writer is assumed. ``target`` is a folder or a catalog table.
+    """
+    snap = tag_snapshot(spark, root)
+    target = target or f"{work_dir(spark, 'wide_table')}/snapshots"
+    early = F.coalesce(F.col("source_timestamp") < F.lit("2026-03-05T00:00:00Z").cast("timestamp"), F.lit(False))
+    order = [F.col("source_timestamp").asc_nulls_last(), F.col("msg_id").asc()]
+    for load in (snap.where(early), snap.where(~early)):
+        sinks.append_with_identity(load, target, order, id_col="id")
+    return sinks.read_target(spark, target).select("id", *snap.columns)

@@ -31,7 +31,10 @@ def target_exists(spark: SparkSession, target: str) -> bool:
 def read_target(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame | None:
     """The rows stored at ``target``; an empty frame of ``schema`` (or None) when absent."""
     if target_exists(spark, target):
-        return spark.read.table(target) if not _is_path(target) else spark.read.parquet(target)
+        if not _is_path(target):
+            return spark.read.table(target)
+        # With a known schema a folder without any row yet reads as empty.
+        return (spark.read.schema(schema) if schema is not None else spark.read).parquet(target)
     if schema is None:
         return None
     return spark.createDataFrame([], schema)
