@@ -56,18 +56,44 @@ def variant_at(v: Column, path: str) -> Column:
 
 _INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
+# A number and what stands before it since the last one: anything but numbers, and whole strings.
+_NUMBER = (
+    r'(?s)\G((?:[^"\d-]|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?=\s*+(?:[,}\]]|$))"
+)
+
+
+def numbers_as_text(text: Column | str) -> Column:
+    """JSON text with each number as a string of its own digits, marked by a leading U+0001.
+
+    Spark's JSON readers round and reformat numbers; strings they leave alone.
+    Invalid JSON stays invalid.
+    """
+    return F.regexp_replace(_c(text), _NUMBER, r'$1"\\u0001$2"')
+
 
 def json_scalar_text(v: Column) -> Column:
-    """A scalar VARIANT as text: strings unquoted, ``true``/``false``, integers
-    as digits and other numbers as their double value (``89.0``, ``12.5``);
-    NULL for JSON null, objects and arrays."""
-    kind = json_kind(v)
-    as_text = F.try_variant_get(v, "$", "string")
-    number = (
-        F.when(F.schema_of_variant(v).rlike(_INTEGER_TYPES), as_text)
-        .otherwise(F.try_variant_get(v, "$", "double").cast("string"))
+    """A scalar of a VARIANT made from ``numbers_as_text``: strings unquoted,
+    ``true``/``false``, numbers as written; NULL for JSON null, objects and arrays."""
+    text = F.regexp_replace(F.try_variant_get(v, "$", "string"), "^\u0001", "")
+    return F.when(json_kind(v).isin("string", "boolean"), text)
+
+
+def json_text(v: Column, document: Column | str, path: str) -> Column:
+    """The JSON text of ``v``, which stands at ``path`` of ``document``: strings
+    unquoted, numbers as written; NULL for JSON null.
+
+    The document is only read again for numbers that are not short integers,
+    for objects and for arrays.
+    """
+    kind, text = json_kind(v), F.try_variant_get(v, "$", "string")
+    integer = F.schema_of_variant(v).rlike(_INTEGER_TYPES) & (text != "0")  # not -0
+    nested = F.regexp_replace(F.get_json_object(numbers_as_text(document), path), r'"\\u0001([^"]*)"', "$1")
+    return (
+        F.when(kind.isin("string", "boolean") | integer, text)
+        .when(kind == "number", json_scalar(document, path))
+        .when(kind.isin("object", "array"), nested)
     )
-    return F.when(kind.isin("string", "boolean"), as_text).when(kind == "number", number)
 
 
 def json_number(v: Column) -> Column:
@@ -78,4 +104,4 @@ def json_number(v: Column) -> Column:
 def json_scalar(text: Column | str, path: str) -> Column:
     """The scalar at ``path`` of a JSON document as text, NULL when the path
     is missing or leads to null, an object or an array, or the text is not JSON."""
-    return json_scalar_text(variant_at(F.try_parse_json(_c(text)), path))
+    return json_scalar_text(variant_at(F.try_parse_json(numbers_as_text(text)), path))

@@ -42,7 +42,7 @@ def latest_earlier(
     lookups: dict[str, Column],
     carry: Sequence[str],
     within: dt.timedelta | int,
-    chunk: dt.timedelta | int = dt.timedelta(hours=1),
+    chunk: dt.timedelta | int = dt.timedelta(minutes=5),
 ) -> DataFrame:
     """For each row, and each named condition, the latest strictly earlier row
     of the same ``key`` (order ``(ts, tiebreak)``) meeting the condition, as a
@@ -116,7 +116,7 @@ def tag_snapshot(
     tag_col: str = "display_name",
     value_col: str = "value",
     within: dt.timedelta = dt.timedelta(minutes=3),
-    chunk: dt.timedelta = dt.timedelta(hours=1),
+    chunk: dt.timedelta = dt.timedelta(minutes=5),
     keep: Sequence[str] = ("msg_id", "source_timestamp", "node_id", "application_uri"),
 ) -> DataFrame:
     """One wide row per reading: for each tag, the value of the latest earlier
@@ -153,7 +153,7 @@ def previous_value(
     tag_col: str = "display_name",
     value_col: str = "value",
     within: dt.timedelta = dt.timedelta(minutes=3),
-    chunk: dt.timedelta = dt.timedelta(hours=1),
+    chunk: dt.timedelta = dt.timedelta(minutes=5),
 ) -> DataFrame:
     """Per reading, the id, time and value of the latest earlier reading of
     ``tag`` on the same device within ``within``; NULLs when there is none."""

@@ -1,61 +1,12 @@
-"""Small relational building blocks: filters, keys, top rows, splits."""
+"""The first rows of a table in a given order."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from plantline.functions.text import device_key, matches_ignoring_case
-
-
-def filter_by_key(df: DataFrame, col: str, values: Sequence | str, ignore_case: bool = True) -> DataFrame:
-    """Rows whose ``col`` is one of ``values``; text compares ignoring case and
-    trailing spaces unless ``ignore_case`` is False. NULL never matches."""
-    vals = [values] if isinstance(values, str) else list(values)
-    if ignore_case and all(isinstance(v, str) for v in vals):
-        return df.where(matches_ignoring_case(col, vals))
-    return df.where(F.col(col).isin(vals))
-
-
-def distinct_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct values of ``cols`` (a DataFrame, never collected)."""
-    return df.select(*cols).distinct()
 
 
 def latest_row(df: DataFrame, order_by: Sequence[Column], n: int = 1) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order (a distributed top-k)."""
     return df.orderBy(*order_by).limit(n)
-
-
-def take_rows(df: DataFrame, n: int, order_by: Sequence[Column] | None = None) -> DataFrame:
-    """At most ``n`` rows, the first ones in ``order_by`` when given."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)
-
-
-def split_features_target(df: DataFrame, target: str, id_col: str) -> tuple[DataFrame, DataFrame]:
-    """(features with id, id with target)."""
-    return df.drop(target), df.select(id_col, target)
-
-
-def align_features_target(features: DataFrame, target: DataFrame, id_col: str) -> DataFrame:
-    """Features paired with their target by id (inner join)."""
-    return features.join(target, id_col)
-
-
-def require_fields(df: DataFrame, cols: Sequence[str], on_missing: str = "flag", name: str = "missing") -> DataFrame:
-    """Check required values: ``'flag'`` adds an array of the NULL columns'
-    names; ``'error'`` fails the job on the first row with one."""
-    missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]), lambda x: x.isNotNull())
-    if on_missing == "flag":
-        return df.withColumn(name, missing)
-    if on_missing == "error":
-        guard = F.when(F.size(missing) > 0, F.raise_error(F.lit("required value missing"))).otherwise(F.lit(True))
-        return df.where(guard)
-    raise ValueError("on_missing must be 'flag' or 'error'")
-
-
-def group_key(col: str) -> Column:
-    """The store's comparison key of a text column."""
-    return device_key(col)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +85,8 @@ def schema_setup(
     """Create the store's tables if absent, record ``version`` once, report the current version.
 
     ``store`` is the folder of the store's tables; by default a fresh folder
-    under the checkpoint folder, seeded with the given version log.
+    under the checkpoint folder, seeded with the given version log. The
+    database that lists them is named after the folder.
     """
     prepare(spark)
     now = now or dt.datetime.now(dt.timezone.utc)
@@ -93,6 +95,10 @@ def schema_setup(
         sinks.materialize_table(spark.createDataFrame([], schema), f"{store}/{name}", schema, mode="ignore")
     log_path = f"{store}/schema_versions"
     sinks.materialize_table(read_table(spark, root, "schema_versions"), log_path, VERSION_LOG_SCHEMA, mode="ignore")
+    database = re.sub(r"\W", "_", store.rstrip("/").rsplit("/", 1)[-1])
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in [*STORE_TABLES, "schema_versions"]:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION '{store}/{name}'")
     entry = stamp_applied_on(spark.createDataFrame([(version,)], "version string"), now=now)
     present = spark.read.parquet(log_path).where(F.col("version") == version).limit(1).count() > 0
     if not present:

@@ -10,20 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from plantline.functions.json import json_number, json_scalar_text
-
-READING_COLUMNS = [
-    "msg_id",
-    "enqueued_at",
-    "source_timestamp",
-    "node_id",
-    "endpoint_url",
-    "application_uri",
-    "display_name",
-    "value",
-    "value_text",
-]
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
+
+from plantline.functions.json import json_number, json_text
+
+READING_SCHEMA = StructType(
+    [
+        StructField("msg_id", LongType()),
+        StructField("enqueued_at", TimestampType()),
+        StructField("source_timestamp", TimestampType()),
+        StructField("node_id", StringType()),
+        StructField("endpoint_url", StringType()),
+        StructField("application_uri", StringType()),
+        StructField("display_name", StringType()),
+        StructField("value", DoubleType()),
+        StructField("value_text", StringType()),
+    ]
+)
+READING_COLUMNS = READING_SCHEMA.names
 
 SENSOR_COLUMNS = [
     "msg_id",
@@ -84,13 +88,13 @@ def parse_tag_messages(raw: DataFrame) -> DataFrame:
 
     Bodies that are NULL, empty, truncated or not JSON objects give no row.
     Keys match with exact case. ``value`` is the tag value when it is a JSON
-    number; ``value_text`` is its text (strings unquoted, ``true``, ``12.5``).
+    number; ``value_text`` is its JSON text (strings unquoted, numbers as written).
     """
     inner = F.try_variant_get(F.col("_o.Value"), "$", "struct<Value: variant, SourceTimestamp: variant>")
     parsed = (
-        raw.select("msg_id", "enqueued_at", object_fields(F.col("body"), TAG_FIELDS).alias("_o"))
+        raw.select("msg_id", "enqueued_at", "body", object_fields(F.col("body"), TAG_FIELDS).alias("_o"))
         .where(F.col("_o").isNotNull())
-        .select("msg_id", "enqueued_at", "_o", inner.alias("_val"))
+        .select("msg_id", "enqueued_at", "body", "_o", inner.alias("_val"))
         .select(
             "msg_id",
             "enqueued_at",
@@ -100,7 +104,7 @@ def parse_tag_messages(raw: DataFrame) -> DataFrame:
             _text(F.col("_o.ApplicationUri")).alias("application_uri"),
             _text(F.col("_o.DisplayName")).alias("display_name"),
             json_number(F.col("_val.Value")).alias("value"),
-            json_scalar_text(F.col("_val.Value")).alias("value_text"),
+            json_text(F.col("_val.Value"), "body", "$.Value.Value").alias("value_text"),
         )
     )
     return earliest_delivery(parsed).select(*READING_COLUMNS)

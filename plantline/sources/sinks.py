@@ -122,19 +122,21 @@ def append_with_identity(
     order_by: Sequence[Column],
     id_col: str = "id",
     schema: StructType | None = None,
-) -> None:
-    """Append rows with ids that continue from the table's largest (from 1 when empty).
+    after: int | None = None,
+    partition_by: Sequence[str] | None = None,
+) -> int:
+    """Append rows with ids that continue from the table's largest (from 1 when empty), or from ``after``.
 
     Ids follow ``order_by`` with no gaps. A single writer is assumed: the
-    largest id is read once, before the append.
+    largest id is read once, before the append. Returns the number of rows added.
     """
     from plantline.operators.positions import dense_row_ids
 
     spark = df.sparkSession
-    existing = read_target(spark, target)
-    base = 0
-    if existing is not None:
-        base = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
-    numbered = dense_row_ids(df, order_by, id_col=id_col, start=int(base) + 1)
+    if after is None:
+        existing = read_target(spark, target)
+        after = 0 if existing is None else existing.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
+    numbered = dense_row_ids(df, order_by, id_col=id_col, start=int(after) + 1)
     out = conform(numbered, schema) if schema is not None else numbered
-    write(out, target, "append")
+    write(out, target, "append", partition_by)
+    return numbered.count()

@@ -9,6 +9,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from plantline.functions.json import numbers_as_text
 from plantline.sources import messages as msg
 
 RAW = "msg_id bigint, enqueued_at timestamp, source string, body string"
@@ -66,3 +67,17 @@ def test_sensor_fields_only_numbers(spark):
     assert out[1]["ambient_temperature"] is None
     assert out[1]["time_created"] == dt.datetime(2024, 1, 1, 0, 0, 0, 123456)
     assert out[2]["time_created"] is None and out[2]["machine_temperature"] == 20.0
+
+
+def test_values_come_back_as_written(spark):
+    written = ["0.0008", "12.50", "89.0", "1e3", "-0", "12345678901234567890", '{"b":1.50,"a":["x 1.0",2]}', "[0.10]"]
+    bodies = [f'{{"N":"a: 1, \\"2, ","Value":{{"Value":{w},"SourceTimestamp":null}}}}' for w in written]
+    out = {r["msg_id"]: r for r in msg.parse_tag_messages(_raw(spark, bodies)).collect()}
+    assert [out[i]["value_text"] for i in range(len(written))] == written
+    assert out[1]["value"] == 12.5 and out[6]["value"] is None
+
+
+def test_marking_numbers_keeps_invalid_json_invalid(spark):
+    texts = ['{"a":01}', '{"a":1.}', "{5:1}", '{"a" 5}', '{"a":1 2}', '{"a":1']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert df.where(F.try_parse_json(numbers_as_text("t")).isNotNull()).count() == 0
