@@ -305,7 +305,51 @@ HOUSING_QUARTILES = "WITH c AS (SELECT * FROM (" + HOUSING_PAIRS + ") WHERE " +
     for c in _HOUSING_FEATURES
 )
 
+_MEASURES = ("machine_temperature", "machine_pressure", "ambient_temperature", "ambient_humidity")
+
+# Minimum, mean and maximum of each measure per sensor and minute.
+SENSOR_MINUTES = f"""
+WITH flat AS (SELECT *, lower(rtrim(device)) AS k FROM ({FLATTENED_SENSOR_ROWS}) WHERE time_created IS NOT NULL),
+names AS (SELECT k, min(device) AS device FROM flat GROUP BY k)
+SELECT n.device, date_trunc('minute', f.time_created) AS minute, count(*) AS n_readings,
+       {", ".join(f"min({m}) AS {m}_min, avg({m}) AS {m}_avg, max({m}) AS {m}_max" for m in _MEASURES)}
+FROM flat f JOIN names n ON f.k IS NOT DISTINCT FROM n.k
+GROUP BY ALL
+"""
+
+# Sessions reading by reading: a new one begins after more than three minutes of silence.
+DEVICE_SESSIONS = f"""
+WITH r AS (
+    SELECT lower(rtrim(application_uri)) AS k, application_uri AS uri, source_timestamp AS t
+    FROM ({PARSED_TAG_READINGS}) WHERE application_uri IS NOT NULL AND source_timestamp IS NOT NULL
+),
+steps AS (
+    SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY k ORDER BY t) <= INTERVAL 3 MINUTE THEN 0 ELSE 1 END AS opens FROM r
+),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY k ORDER BY t) AS s FROM steps),
+sessions AS (SELECT k, s, min(t) AS a, max(t) AS b, count(*) AS n FROM numbered GROUP BY k, s)
+SELECT (SELECT min(uri) FROM r WHERE r.k = x.k) AS application_uri, CAST(s AS BIGINT) AS session, a AS session_start,
+       b AS session_end, n AS n_readings, s = max(s) OVER (PARTITION BY k) AS is_last,
+       (epoch_us(coalesce(lead(a) OVER (PARTITION BY k ORDER BY s), (SELECT max(t) FROM r))) - epoch_us(b)) / 1e6 AS gap_seconds
+FROM sessions x
+"""
+
+# Readings more than three interquartile ranges from the median of their series.
+TAG_OUTLIERS = f"""
+WITH r AS (
+    SELECT *, lower(rtrim(application_uri)) AS k, lower(rtrim(display_name)) AS g FROM ({PARSED_TAG_READINGS})
+    WHERE application_uri IS NOT NULL AND display_name IS NOT NULL AND value IS NOT NULL
+),
+q AS (SELECT k, g, quantile_cont(value, [0.25, 0.5, 0.75]) AS p FROM r GROUP BY k, g),
+u AS (SELECT k, g, p[2] AS median, CASE WHEN p[3] = p[1] THEN 1 ELSE p[3] - p[1] END AS scale FROM q)
+SELECT msg_id, application_uri, display_name, source_timestamp, value, median, scale, (value - median) / scale AS deviation
+FROM r JOIN u USING (k, g) WHERE abs((value - median) / scale) > 3
+"""
+
 ALL: dict[str, str] = {
+    "sensor_minute_rollup": SENSOR_MINUTES,
+    "device_session_gaps": DEVICE_SESSIONS,
+    "tag_outlier_report": TAG_OUTLIERS,
     "parse_tag_messages": PARSED_TAG_READINGS,
     "tag_snapshot": TAG_SNAPSHOT_BY_SUBQUERY,
     "complete_snapshot_rows": COMPLETE_SNAPSHOT_ROWS_BY_SUBQUERY,

@@ -110,6 +110,16 @@ def parse_tag_messages(raw: DataFrame) -> DataFrame:
     return earliest_delivery(parsed).select(*READING_COLUMNS)
 
 
+def _sensor_groups() -> Column:
+    """The two groups of measures of a sensor object ``_o``."""
+    kind = "struct<temperature: variant, pressure: variant, humidity: variant>"
+    return F.struct(*[F.try_variant_get(F.col(f"_o.{g}"), "$", kind).alias(g) for g in ("machine", "ambient")])
+
+
+def _sensor_measures() -> list[Column]:
+    return [json_number(F.col(p.replace("$", "_g"))).alias(n) for n, p in SENSOR_PATHS.items()]
+
+
 def flatten_sensor(raw: DataFrame) -> DataFrame:
     """Typed sensor rows from raw sensor messages, one per distinct ``msg_id``.
 
@@ -117,28 +127,57 @@ def flatten_sensor(raw: DataFrame) -> DataFrame:
     a DOUBLE only when the field is a JSON number, NULL when it or its parent
     is absent or null. Extra fields are ignored.
     """
-    groups = F.struct(
-        *[
-            F.try_variant_get(F.col(f"_o.{g}"), "$", "struct<temperature: variant, pressure: variant, humidity: variant>").alias(g)
-            for g in ("machine", "ambient")
-        ]
-    )
-    measures = [json_number(F.col(f"_g.{p.split('.')[1]}.{p.split('.')[2]}")).alias(n) for n, p in SENSOR_PATHS.items()]
     parsed = (
         raw.select("msg_id", "enqueued_at", "device", object_fields(F.col("body"), ["timeCreated", "machine", "ambient"]).alias("_o"))
         .where(F.col("_o").isNotNull())
-        .select("msg_id", "enqueued_at", "device", "_o", groups.alias("_g"))
+        .select("msg_id", "enqueued_at", "device", "_o", _sensor_groups().alias("_g"))
         .select(
             "msg_id",
             "enqueued_at",
             "device",
             json_timestamp(F.col("_o.timeCreated")).alias("time_created"),
-            *measures,
+            *_sensor_measures(),
         )
     )
     return earliest_delivery(parsed).select(*SENSOR_COLUMNS)
 
 
+def line_feed(line: Column) -> Column:
+    """Which feed a JSON text line comes from: 'tag' with a NodeId, else 'sensor' with a machine, else NULL."""
+    keys = object_fields(line, ["NodeId", "machine"])
+    return F.when(keys["NodeId"].isNotNull(), "tag").when(keys["machine"].isNotNull(), "sensor")
+
+
+def measurements(lines: DataFrame) -> DataFrame:
+    """One row per measured value of JSON text lines (column ``value``) of both feeds.
+
+    A tag message gives one row, a sensor message one per measure, values that
+    are NULL included. Other lines give none. Repeated lines give repeated rows.
+    """
+    inner = F.try_variant_get(F.col("_o.Value"), "$", "struct<Value: variant, SourceTimestamp: variant>")
+    fields = [*TAG_FIELDS, "timeCreated", "machine", "ambient"]
+    parsed = (
+        lines.select(line_feed(F.col("value")).alias("_feed"), object_fields(F.col("value"), fields).alias("_o"))
+        .where(F.col("_feed").isNotNull())
+        .select("_feed", "_o", inner.alias("_val"), _sensor_groups().alias("_g"))
+        .select("_feed", "_o", "_val", F.struct(*_sensor_measures()).alias("_m"))
+    )
+
+    def row(device: Column, measure: Column, at: Column, value: Column) -> Column:
+        return F.struct(device.alias("device"), measure.alias("measure"), at.alias("measured_at"), value.alias("value"))
+
+    tag = row(
+        _text(F.col("_o.ApplicationUri")),
+        _text(F.col("_o.DisplayName")),
+        json_timestamp(F.col("_val.SourceTimestamp")),
+        json_number(F.col("_val.Value")),
+    )
+    created = json_timestamp(F.col("_o.timeCreated"))
+    sensor = [row(F.lit(None).cast("string"), F.lit(n), created, F.col(f"_m.{n}")) for n in SENSOR_PATHS]
+    rows = F.when(F.col("_feed") == "tag", F.array(tag)).otherwise(F.array(*sensor))
+    return parsed.select(F.inline(rows))
+
+
 def body_problem(body: Column) -> Column:
     """Why a body cannot be read as a JSON object: 'null', 'empty', 'invalid',
     'not_object'; NULL for a readable object."""

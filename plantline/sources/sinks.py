@@ -18,16 +18,32 @@ def _is_path(target: str) -> bool:
     return "/" in target or target.startswith("file:")
 
 
+def _folder(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path on it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def target_exists(spark: SparkSession, target: str) -> bool:
     """Whether the table or dataset folder exists (with a committed write)."""
     if not _is_path(target):
         return spark.catalog.tableExists(target)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(target)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _folder(spark, target)
     return fs.exists(hpath)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it is absent."""
+    fs, hpath = _folder(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    fs, hpath = _folder(spark, path)
+    fs.mkdirs(hpath)
+
+
 def read_target(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame | None:
     """The rows stored at ``target``; an empty frame of ``schema`` (or None) when absent."""
     if target_exists(spark, target):
@@ -40,6 +56,17 @@ def read_target(spark: SparkSession, target: str, schema: StructType | None = No
     return spark.createDataFrame([], schema)
 
 
+def stored_on_dates_of(rows: DataFrame, target: str, date_col: str = "reading_date") -> DataFrame:
+    """Stored rows of ``target`` in the date partitions that ``rows`` fall in; no other partition is read.
+
+    ``rows`` have the schema of ``target``. A row's repetition carries the same
+    date, so these partitions suffice to find it.
+    """
+    stored = read_target(rows.sparkSession, target, rows.schema)
+    dates = [r[0] for r in rows.select(date_col).distinct().collect()]
+    return stored.where(F.col(date_col).isin([d for d in dates if d]) | (F.col(date_col).isNull() & F.lit(None in dates)))
+
+
 def _writer(df: DataFrame, mode: str, partition_by: Sequence[str] | None):
     w = df.write.mode(mode)
     if partition_by:

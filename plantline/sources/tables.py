@@ -17,6 +17,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_files(root: str, name: str) -> str:
+    """A pattern for table ``name``, for file streams: they take a table that is a single file only by pattern."""
+    return f"{root.rstrip('/')}/{{{name}}}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Load one stored table."""
     return spark.read.parquet(table_path(root, name))

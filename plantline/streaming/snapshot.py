@@ -12,19 +12,26 @@ emitted once:
 * Kept readings go to a readings table partitioned by date, once per msg_id.
 * A kept reading is emitted when its time is strictly older than the newest
   time seen minus the allowed lateness: any later arrival older than it
-  would be dropped. ``flush`` emits the rest once the input has ended.
+  would be dropped. So each batch emits one band of event time, from the limit
+  the batch before it reached to its own, and reads the band and one look-back
+  before it. ``flush`` emits the rest once the input has ended.
 * Emitted rows get identity ids continuing from the snapshot table's largest.
 
-Every step inserts only keys not yet stored, so a retried batch changes nothing.
+Each batch notes the newest time and the last id it reached. A retried batch
+starts from the notes of the one before it and inserts only what is not yet
+stored, so it changes nothing. Date partitions older than the allowed lateness
+are read again only if a message of that date is delivered again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from plantline.functions.time import micros
 from plantline.operators import asof
@@ -32,8 +39,30 @@ from plantline.operators.positions import prior_running_max
 from plantline.sources import messages as msg
 from plantline.sources import sinks
 from plantline.streaming.control import StreamJob
+from plantline.streaming.ingest import _trigger, uplink
 
 SNAPSHOT_COLUMNS = ["msg_id", "source_timestamp", "node_id", "application_uri", "DipData", "SpikeData", "RandomSignedInt32"]
+PROGRESS_SCHEMA = StructType([StructField("newest_us", LongType()), StructField("last_id", LongType())])
+READINGS_BY_DATE = StructType([*msg.READING_SCHEMA.fields, StructField("reading_date", DateType())])
+
+
+class Progress(NamedTuple):
+    """The newest source time seen (microseconds) and the last id given."""
+
+    newest_us: int | None = None
+    last_id: int = 0
+
+
+def _between(start_us: int | None, end_us: int | None) -> Column:
+    """Readings from ``start_us`` to before ``end_us``; the dates spare a scan all other partitions."""
+    inside = F.col("source_timestamp").isNotNull()
+    if start_us is not None:
+        start = F.timestamp_micros(F.lit(start_us).cast("bigint"))
+        inside &= (F.col("reading_date") >= F.to_date(start)) & (F.col("source_timestamp") >= start)
+    if end_us is not None:
+        end = F.timestamp_micros(F.lit(end_us).cast("bigint"))
+        inside &= (F.col("reading_date") <= F.to_date(end)) & (F.col("source_timestamp") < end)
+    return inside
 
 
 class SnapshotStream:
@@ -48,7 +77,7 @@ class SnapshotStream:
     ):
         self.job = job
         self.tags = tags
-        self.within = within
+        self.within_us = int(within / dt.timedelta(microseconds=1))
         self.lateness_us = int(lateness / dt.timedelta(microseconds=1))
 
     @property
@@ -67,73 +96,79 @@ class SnapshotStream:
     def table_path(self) -> str:
         return self.job.output("snapshot")
 
-    def _newest_seen(self, spark: SparkSession) -> int | None:
-        prog = sinks.read_target(spark, self.progress_path)
-        if prog is None:
-            return None
-        return prog.agg(F.max("max_us")).first()[0]
+    def _progress(self, spark: SparkSession, before: int | None = None) -> tuple[int, Progress]:
+        """The newest noted batch (of those before ``before``) and what it reached."""
+        epochs = [int(n.removeprefix("epoch=")) for n in sinks.child_names(spark, self.progress_path) if n.startswith("epoch=")]
+        last = max((e for e in epochs if before is None or e < before), default=-1)
+        if last < 0:
+            return last, Progress()
+        notes = sinks.read_target(spark, f"{self.progress_path}/epoch={last}", PROGRESS_SCHEMA)
+        return last, Progress(*notes.agg(F.max("newest_us"), F.coalesce(F.max("last_id"), F.lit(0))).first())
+
+    def _note(self, spark: SparkSession, epoch_id: int, reached: Progress) -> None:
+        notes = spark.createDataFrame([tuple(reached)], PROGRESS_SCHEMA)
+        sinks.write(notes, f"{self.progress_path}/epoch={epoch_id}", "append")
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
+        """Store the batch's readings, then emit those that can no longer change."""
         spark = batch.sparkSession
-        reads = msg.parse_tag_messages(batch)
-        for path in (self.kept_path, self.dropped_path):
-            seen = sinks.read_target(spark, path)
-            if seen is not None:
-                reads = reads.join(seen.select("msg_id"), "msg_id", "left_anti")
-        carry = self._newest_seen(spark)
+        _, before = self._progress(spark, epoch_id)
+        reads = msg.parse_tag_messages(batch).withColumn("reading_date", F.to_date("source_timestamp"))
+        # Readings stored by an interrupted try count here too, so a retry drops the same ones.
         ordered = prior_running_max(
             reads, [F.col("enqueued_at").asc(), F.col("msg_id").asc()], micros("source_timestamp"), "_m"
         )
-        newest_before = F.greatest(F.col("_m"), F.lit(carry).cast("bigint")) if carry is not None else F.col("_m")
-        late = F.col("source_timestamp").isNotNull() & (newest_before - micros("source_timestamp") > F.lit(self.lateness_us))
-        staged = ordered.withColumn("_late", F.coalesce(late, F.lit(False))).checkpoint(eager=True)
-        dropped = staged.where(F.col("_late")).drop("_m", "_late")
-        kept = staged.where(~F.col("_late")).drop("_m", "_late").withColumn("reading_date", F.to_date("source_timestamp"))
-        sinks.write(dropped, self.dropped_path, "append")
-        sinks.write(kept, self.kept_path, "append", partition_by=["reading_date"])
-        top = staged.agg(F.max(micros("source_timestamp"))).first()[0]
-        newest = max(v for v in (carry, top) if v is not None) if (carry is not None or top is not None) else None
-        progress = spark.createDataFrame([(epoch_id, newest)], "epoch bigint, max_us bigint")
-        sinks.write(progress, self.progress_path, "append")
-        self.emit(spark, newest)
-
-    def emit(self, spark: SparkSession, newest_us: int | None, final: bool = False) -> None:
-        """Append snapshot rows of kept readings that can no longer change."""
-        kept = sinks.read_target(spark, self.kept_path)
-        if kept is None:
-            return
-        done = sinks.read_target(spark, self.table_path)
-        pending = kept if done is None else kept.join(done.select("msg_id"), "msg_id", "left_anti")
-        if not final:
-            ready_ts = F.col("source_timestamp").isNull()
-            if newest_us is not None:
-                ready_ts = ready_ts | (micros("source_timestamp") < F.lit(newest_us - self.lateness_us))
-            pending = pending.where(ready_ts)
-        pending = pending.select("msg_id").checkpoint(eager=True)
-        if pending.isEmpty():
-            return
-        # Lookups reach back at most the look-back from the earliest pending row.
-        earliest_us = pending.join(kept, "msg_id").agg(F.min(micros("source_timestamp"))).first()[0]
-        context = kept
-        if earliest_us is not None:
-            lower_us = F.lit(earliest_us - int(self.within / dt.timedelta(microseconds=1)))
-            lower = F.timestamp_micros(lower_us)
-            context = kept.where(
-                F.col("source_timestamp").isNull()
-                | ((F.col("reading_date") >= F.to_date(lower)) & (micros("source_timestamp") >= lower_us))
-            )
-        snap = asof.tag_snapshot(context, tags=self.tags, within=self.within)
-        rows = snap.join(pending, "msg_id", "left_semi").select(*SNAPSHOT_COLUMNS)
-        order = [F.col("source_timestamp").asc_nulls_last(), F.col("msg_id").asc()]
-        sinks.append_with_identity(rows, self.table_path, order, id_col="id")
+        newest_before = F.greatest(F.col("_m"), F.lit(before.newest_us).cast("bigint"))
+        late = newest_before - micros("source_timestamp") > F.lit(self.lateness_us)
+        staged = ordered.withColumn("_late", F.coalesce(late, F.lit(False))).drop("_m").checkpoint(eager=True)
+        rows = staged.drop("_late")
+        known = [sinks.stored_on_dates_of(rows, path).select("msg_id") for path in (self.kept_path, self.dropped_path)]
+        fresh = staged.join(known[0].union(known[1]), "msg_id", "left_anti").checkpoint(eager=True)
+        sinks.write(fresh.where("_late").drop("_late"), self.dropped_path, "append", partition_by=["reading_date"])
+        sinks.write(fresh.where("not _late").drop("_late"), self.kept_path, "append", partition_by=["reading_date"])
+        newest = staged.agg(F.max(micros("source_timestamp"))).first()[0]
+        newest = max((v for v in (before.newest_us, newest) if v is not None), default=None)
+        undated = rows.where(F.col("source_timestamp").isNull())
+        last_id = self._emit(spark, before, self._limit(newest), undated)
+        self._note(spark, epoch_id, Progress(newest, last_id))
+
+    def _limit(self, newest_us: int | None) -> int | None:
+        """Readings before this time are final."""
+        return None if newest_us is None else newest_us - self.lateness_us
+
+    def _emit(self, spark: SparkSession, before: Progress, end_us: int | None, undated: DataFrame) -> int:
+        """Append snapshot rows of the kept readings from the limit of ``before`` up to ``end_us``,
+        and of the ``undated`` readings. Returns the last id given."""
+        start_us = self._limit(before.newest_us)
+        kept = sinks.read_target(spark, self.kept_path, undated.schema)
+        context = kept.where(_between(None if start_us is None else start_us - self.within_us, end_us))
+        snap = asof.tag_snapshot(
+            context.unionByName(undated), tags=self.tags, within=dt.timedelta(microseconds=self.within_us)
+        ).withColumn("reading_date", F.to_date("source_timestamp"))
+        band, no_date = _between(start_us, end_us), F.col("source_timestamp").isNull()
+        rows = snap.where(band | no_date)
+        stored = sinks.read_target(spark, self.table_path, rows.withColumn("id", F.lit(0).cast("bigint")).schema)
+        done = stored.where(band if undated.isEmpty() else band | no_date)
+        last_id = max(before.last_id, done.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
+        return last_id + sinks.append_with_identity(
+            rows.join(done.select("msg_id"), "msg_id", "left_anti"),
+            self.table_path,
+            [F.col("source_timestamp").asc_nulls_last(), F.col("msg_id").asc()],
+            id_col="id",
+            after=last_id,
+            partition_by=["reading_date"],
+        )
 
     def flush(self, spark: SparkSession) -> None:
         """Emit every remaining kept reading: event time has passed them all."""
-        self.emit(spark, None, final=True)
+        epoch_id, reached = self._progress(spark)
+        if reached.newest_us is None:
+            return
+        none = spark.createDataFrame([], READINGS_BY_DATE)
+        self._note(spark, epoch_id, Progress(reached.newest_us, self._emit(spark, reached, None, none)))
 
     def dropped_count(self, spark: SparkSession) -> int:
-        d = sinks.read_target(spark, self.dropped_path)
-        return 0 if d is None else d.count()
+        return sinks.read_target(spark, self.dropped_path, READINGS_BY_DATE).count()
 
 
 def tag_snapshot_ingest(
@@ -143,8 +178,6 @@ def tag_snapshot_ingest(
     **options,
 ) -> tuple[SnapshotStream, list[StreamingQuery]]:
     """Raw messages forwarded to the uplink, and snapshot rows appended to a wide table."""
-    from plantline.streaming.ingest import _trigger, uplink
-
     state = SnapshotStream(job, **options)
     writer = (
         stream.writeStream.foreachBatch(state.process)
