@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from plantline.operators import pivot, registry
 from plantline.operators.positions import prior_running_max
-from plantline.operators.routing import route_by_source
+from plantline.operators.routing import route_by_source, route_stream_by_source
 from plantline.plans.registry import SHARED_TAG_PAYLOAD
 
 T = dt.datetime(2026, 3, 2, 12)
 
 
-def test_thousands_of_prefix_routes(spark):
+@pytest.mark.parametrize("route", [route_by_source, route_stream_by_source])
+def test_thousands_of_prefix_routes(spark, route):
     rules = [(f"/m/{i:04d}/*", f"d{i % 7}") for i in range(5000)]
     rules += [("/m/0042/x", "exact"), ("/m/*", "all"), ("/m/0*", "all"), ("*", "any"), ("/m/0042/", "no"), (None, "no"), ("/m/0042/x", None)]
     routes = spark.createDataFrame(rules, "source_pattern string, destination string")
     messages = spark.createDataFrame([(1, "/m/0042/x"), (1, "/m/0042/x"), (2, "/M/0042/x"), (3, None), (4, "")], "id int, source string")
-    got = sorted((r.id, r.destination) for r in route_by_source(messages, routes).collect())
+    got = sorted((r.id, r.destination) for r in route(messages, routes).collect())
     assert got == sorted(2 * [(1, "all"), (1, "any"), (1, "d0"), (1, "exact")] + [(2, "any"), (4, "any")])
 
 
