@@ -2,6 +2,7 @@
 
 Each module holds one operator on a table of documents (or embeddings):
 ``quality``, ``repeats``, ``simhash``, ``mixing``, ``licenses``,
-``language``, ``vectors``, ``tokens``, ``contamination`` and ``packing``.
+``language``, ``vectors``, ``tokens``, ``contamination``, ``packing``, ``search``,
+``sharding`` and ``manifest``.
 ``queries`` applies each to the stored tables.
 """

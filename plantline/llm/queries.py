@@ -11,7 +11,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.llm import contamination, language, licenses, mixing, packing, quality, repeats, simhash, tokens, vectors
+from plantline.llm import (
+    contamination,
+    language,
+    licenses,
+    manifest,
+    mixing,
+    packing,
+    quality,
+    repeats,
+    search,
+    sharding,
+    simhash,
+    tokens,
+    vectors,
+)
+from plantline.session import work_dir
 from plantline.sources.tables import read_table
 
 
@@ -77,3 +92,43 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur twice or more."""
     return repeats.remove_repeats(read_table(spark, root, "documents"), length=400)
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best of all documents for every benchmark item."""
+    return search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=10)
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents written to 24 shards of nearly equal bytes; size and checksum are those of the texts written."""
+    shards = sharding.shard_documents(read_table(spark, root, "documents"), work_dir(spark, "shards"), shards=24)
+    return shards.select(
+        "document.doc_id",
+        sharding.document_size("document.text").alias("size"),
+        F.crc32(F.coalesce("document.text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+    )
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """A proof for every document, checked against a copy in which every third text has lost its capital letters."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tampered = F.when(_fold(3) == 0, manifest.leaf_hash(*columns[:-1], lowered))
+    docs = read_table(spark, root, "documents").withColumn("tampered_leaf", tampered)
+    proven = manifest.prove_rows(manifest.build_manifest(docs, columns, "lang", carry=["tampered_leaf"]))
+    siblings = F.array_join(F.flatten("proof.others"), "")
+    checked = proven.withColumn("folded_root", manifest.folded(F.coalesce("tampered_leaf", "leaf"), F.col("proof")))
+    return checked.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
