@@ -91,6 +91,12 @@ def find_benchmark_passages(
     Null texts have no words. Repeated items count by their distinct ids; items
     without an id give hits but are not listed. Other columns are ignored.
     """
+    return _passages(docs, benchmark, id_col, text_col, item_col, item_text_col).drop("text_hash")
+
+
+def _passages(
+    docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str = "item_id", item_text_col: str = "text"
+) -> DataFrame:
     key = [F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash")]
     text = F.col(text_col)
 
@@ -109,8 +115,8 @@ def find_benchmark_passages(
     suspects = stored(hashes.join(item_hashes, "hash", "left_semi").select("doc_id", "text_hash").distinct(), "suspects")
 
     # Windows that the same items have share one list of them.
-    listed = item_windows.groupBy("h1", "h2").agg(F.array_join(F.array_sort(F.collect_set("item")), ",").alias("items"))
-    listed = stored(listed.withColumn("list_id", F.sha2("items", 256)), "benchmark-windows")
+    listed = item_windows.groupBy("h1", "h2").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    listed = stored(listed.withColumn("list_id", F.sha2(F.to_json("items"), 256)), "benchmark-windows")
     near = docs.select(*key, text.alias("text")).alias("d").join(suspects.alias("s"), _same("d", "s"), "left_semi")
     words = near.select("doc_id", "text_hash", _words("text").alias("words"))
     hits = _windows(words, lengths).join(listed.select("h1", "h2", "list_id"), ["h1", "h2"])
@@ -124,13 +130,14 @@ def find_benchmark_passages(
         hits.select("doc_id", "text_hash", "n_hit", F.explode("lists").alias("list_id"))
         .join(lists, "list_id")
         .groupBy("doc_id", "text_hash", "n_hit")
-        .agg(F.array_remove(F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.split("items", ","))))), "").alias("items"))
+        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     )
 
     counted = docs.select(*key, F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("bigint").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0))
     return counted.alias("d").join(found.alias("f"), _same("d", "f"), "left").select(
         "d.doc_id",
+        "d.text_hash",
         "n_words",
         n_hit.cast("bigint").alias("n_hit"),
         F.coalesce(F.size("items"), F.lit(0)).cast("bigint").alias("n_items"),
@@ -147,6 +154,7 @@ def _same(a: str, b: str) -> Column:
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **columns: str
 ) -> DataFrame:
-    """``docs`` without those that hold a benchmark passage; a document without an id stays."""
-    found = find_benchmark_passages(docs, benchmark, id_col, text_col, **columns)
-    return docs.join(found.where("contaminated").select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose text holds a benchmark passage; other texts of the same id stay."""
+    found = _passages(docs, benchmark, id_col, text_col, **columns).where("contaminated")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"))
+    return rows.alias("d").join(found.alias("f"), _same("d", "f"), "left_anti").select("row.*")

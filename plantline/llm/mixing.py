@@ -3,7 +3,7 @@
 Words are counted per document and summed per source. Every source gets a target
 by weight; its repetition rate is target / size. Each document is taken
 floor(rate) times, and once more with the fraction as probability, decided by a
-hash of the seed and its id, so that reruns and retried tasks agree.
+hash of the seed, its id and its text, so that reruns and retried tasks agree.
 """
 
 from __future__ import annotations
@@ -46,8 +46,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return level.select("source", "source_size", target.alias("target"))
 
 
-def _copies(rate: Column, key: Column, seed: int) -> Column:
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / F.lit(float(1 << 53))
+def _copies(rate: Column, row: Column, seed: int) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row), 11) / F.lit(float(1 << 53))
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
 
 
@@ -80,11 +80,14 @@ def mix_sources(
     ``target`` (its source's), ``copies`` and ``taken`` (words, copies counted). A
     null text has size 0; a null source is a source of its own. A source without
     words has target 0 and its documents no copies. Repeated rows share one decision.
+
+    The words taken of a source vary around its target as far as the draws do: the
+    fewer documents it has, and the more their sizes differ, the more.
     """
-    sized = _sized(docs, text_col, source_col, F.col(id_col).alias("doc_id"))
+    sized = _sized(docs, text_col, source_col, F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("row"))
     rates = _rates(sized, weights, share, most)
     mixed = sized.join(rates, F.col("source").eqNullSafe(F.col("of")))
-    mixed = mixed.withColumn("copies", _copies(F.col("rate"), F.col("doc_id"), seed))
+    mixed = mixed.withColumn("copies", _copies(F.col("rate"), F.col("row"), seed))
     return mixed.select(
         "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )
@@ -102,7 +105,7 @@ def repeat_documents(
 ) -> DataFrame:
     """``docs`` with each row as often as ``mix_sources`` takes it."""
     rates = _rates(_sized(docs, text_col, source_col), weights, share, most).select("of", "rate")
-    rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), F.col(id_col).alias("id"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), F.xxhash64(id_col, text_col).alias("key"))
     mixed = rows.join(rates, F.col("source").eqNullSafe(F.col("of")))
-    copies = F.array_repeat(F.lit(0), _copies(F.col("rate"), F.col("id"), seed))
+    copies = F.array_repeat(F.lit(0), _copies(F.col("rate"), F.col("key"), seed))
     return mixed.select("row", F.explode(copies)).select("row.*")

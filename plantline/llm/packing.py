@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -96,31 +97,31 @@ _SCHEMA = pa.schema(
         ("input_ids", pa.binary()),
         ("position_ids", pa.binary()),
         ("cu_seqlens", pa.list_(pa.int32())),
-        ("doc_ids", pa.list_(pa.int64())),
         ("doc_offsets", pa.list_(pa.int64())),
     ]
 )
 
 
-def _packed(block: list[tuple[int | None, np.ndarray]], capacity: int, pad: int) -> Iterator[pa.RecordBatch]:
+def _packed(block: list[tuple[Any, np.ndarray]], capacity: int, pad: int, id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
     """Sequences of one block of (id, token ids)."""
+    schema = _SCHEMA.append(pa.field("doc_ids", pa.list_(id_type)))
     parts = [(d, at, ids[at : at + capacity]) for d, ids in block for at in range(0, len(ids), capacity)]
     steps = np.arange(capacity, dtype=np.int32)
-    columns: list[list] = [[] for _ in _SCHEMA]
+    columns: list[list] = [[] for _ in schema]
     for members in best_fit_decreasing([len(p[2]) for p in parts], capacity):
         chosen = [parts[i] for i in members]
         ends = np.cumsum([0, *(len(p[2]) for p in chosen)], dtype=np.int32)
         room = capacity - int(ends[-1])
         ids = np.concatenate([*(p[2] for p in chosen), np.full(room, pad, np.int32)])
         positions = np.concatenate([*(steps[: len(p[2])] for p in chosen), steps[:room]])
-        row = (int(ends[-1]), ids.tobytes(), positions.tobytes(), ends, [p[0] for p in chosen], [p[1] for p in chosen])
+        row = (int(ends[-1]), ids.tobytes(), positions.tobytes(), ends, [p[1] for p in chosen], [p[0] for p in chosen])
         for column, value in zip(columns, row):
             column.append(value)
         if len(columns[0]) == 256:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _SCHEMA)], schema=_SCHEMA)
-            columns = [[] for _ in _SCHEMA]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+            columns = [[] for _ in schema]
     if columns[0]:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _SCHEMA)], schema=_SCHEMA)
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
 def pack_sequences(
@@ -152,22 +153,24 @@ def pack_sequences(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = once_per_worker(("ids", hash(ranks.value), end_token), lambda: _encoder(ranks.value, end_token))
-        block: list[tuple[int | None, np.ndarray]] = []
-        held = 0
+        block: list[tuple[Any, np.ndarray]] = []
+        held, id_type = 0, pa.null()
         for part in by_bytes(batches):
+            id_type = part.schema.field("doc_id").type
             texts = [t or "" for t in part.column("text").to_pylist()]
             for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(texts)):
                 block.append((doc_id, ids))
                 held += len(ids)
             if held >= BLOCK_TOKENS:
-                yield from _packed(block, capacity, end_token)
+                yield from _packed(block, capacity, end_token, id_type)
                 block, held = [], 0
-        yield from _packed(block, capacity, end_token)
+        yield from _packed(block, capacity, end_token, id_type)
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     packed = rows.mapInArrow(
         run,
         "n_tokens int, input_ids binary, position_ids binary, cu_seqlens array<int>, "
-        "doc_ids array<bigint>, doc_offsets array<bigint>",
+        f"doc_offsets array<bigint>, doc_ids array<{rows.schema['doc_id'].dataType.simpleString()}>",
     )
-    return packed.select(F.monotonically_increasing_id().alias("pack_id"), "*")
+    columns = ["n_tokens", "input_ids", "position_ids", "cu_seqlens", "doc_ids", "doc_offsets"]
+    return packed.select(F.monotonically_increasing_id().alias("pack_id"), *columns)

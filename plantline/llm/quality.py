@@ -128,11 +128,13 @@ def train_quality(
     """Fit on at most ``max_rows`` labelled documents, those whose ids have the smallest hashes.
 
     The sample comes to the driver, which bounds what training needs whatever
-    the size of ``docs``. Labels other than 0 and 1 are ignored. Without both
+    the size of ``docs``. Labels other than 0 and 1 are ignored, and so are ids with
+    both of them. Without both
     classes to learn from, every score is 1 if class 1 or nothing was seen, else 0.
     """
     marked = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("class"))
-    picked = marked.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(max_rows)
+    marked = marked.groupBy("id").agg(F.min("class").alias("class"), F.max("class").alias("_most")).where("class = _most").drop("_most")
+    picked = marked.orderBy(F.xxhash64("id"), "id").limit(max_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     sample = texts.join(F.broadcast(picked), "id").orderBy("id", "text").select("text", "class").limit(max_rows).toArrow()
     classes = sample.column("class").to_numpy()

@@ -5,7 +5,8 @@ at most three bits, then from some segment on, the bits that differ in the first
 one, two and three segments stay within 3/4 of a bit a segment: at most 0, 1
 and 2. So that segment is equal, and of the next one at least three quarters
 are. Those 28 bits, in 4 x 4 forms, are the keys that bring candidates
-together; the longer chains prune pairs before the full comparison.
+together; the longer chains prune pairs before the full comparison. A key that very
+many fingerprints have is split by further bits.
 
 Documents with equal fingerprints are one row before the search. Inside a key's
 group only the links that join separate parts come out, never all pairs.
@@ -27,6 +28,8 @@ from plantline.llm.staging import stored
 from plantline.session import checkpoint_root
 
 SEGMENTS, SEGMENT_BITS = 4, 16
+#: Fingerprints with one key from which on their group is split over more keys.
+CROWD = 1 << 12
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -48,15 +51,16 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``fp``, the fingerprint as a signed 64-bit number, of every row."""
+    """``doc_id``, ``text_hash`` and ``fp``, the fingerprint as a signed 64-bit number, of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in by_bytes(batches):
             fps = np.array([fingerprint(t, shingle) for t in part.column("text").to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+            columns = [part.column("doc_id"), part.column("text_hash"), pa.array(fps.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "fp"])
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, fp bigint")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, text_hash bigint, fp bigint")
 
 
 def _keys(fp: F.Column) -> F.Column:
@@ -71,6 +75,31 @@ def _keys(fp: F.Column) -> F.Column:
     return F.array(*keys)
 
 
+def _split_crowds(keyed: DataFrame, most: int) -> DataFrame:
+    """``keyed`` with groups of over ``most`` fingerprints split, so that pairs within three bits still meet.
+
+    A key leaves 36 bits open: one quarter and two segments. Of four blocks of nine of
+    them, two fingerprints that differ in at most three bits have one in common.
+    """
+    crowds = keyed.groupBy("key").count().where(F.col("count") > most).select("key")
+    crowds = stored(crowds, "crowded-keys")
+    if crowds.isEmpty():
+        return keyed
+    fp = F.col("fp")
+    ring = [F.shiftrightunsigned(fp, 48 - SEGMENT_BITS * i).bitwiseAND(0xFFFF) for i in range(SEGMENTS)]
+    blocks = []
+    for i in range(SEGMENTS):
+        last = F.shiftleft(ring[(i + 2) % SEGMENTS], 16).bitwiseOR(ring[(i + 3) % SEGMENTS])
+        for quarter in range(4):
+            own = F.shiftrightunsigned(ring[(i + 1) % SEGMENTS], 4 * quarter).bitwiseAND(0xF)
+            opened = F.shiftleft(own, 32).bitwiseOR(last)
+            block = lambda b: F.shiftrightunsigned(opened, 9 * b).bitwiseAND(0x1FF).bitwiseOR(F.lit((b + 1) << 9))
+            blocks.append(F.array(*(F.shiftleft(block(b), 36) for b in range(4))))
+    form = F.shiftrightunsigned("key", 32).cast("int")
+    split = keyed.join(crowds, "key", "left_semi").select("key", "fp", F.explode(F.get(F.array(*blocks), form)).alias("block"))
+    return keyed.join(crowds, "key", "left_anti").union(split.select(F.col("key").bitwiseOR(F.col("block")), "fp"))
+
+
 def _chained(x: np.ndarray, start: np.ndarray, distance: int) -> np.ndarray:
     """Whether differing bits ``x`` keep within the budget along the ring from segment ``start``."""
     turn = (start * SEGMENT_BITS).astype(np.uint64)
@@ -96,7 +125,7 @@ def link_groups(keys: np.ndarray, fps: np.ndarray, distance: int = 3) -> tuple[n
 
     out: list[tuple[int, int]] = []
     at = np.flatnonzero(keys[:-1] == keys[1:])
-    start = keys >> 34
+    start = keys >> 34 & 3
     step = 1
     while len(at):
         x = fps[at] ^ fps[at + step]
@@ -142,6 +171,22 @@ def _links(distance: int):
     return run
 
 
+def _groups(prints: DataFrame, distance: int) -> tuple[DataFrame, DataFrame]:
+    """The first row (smallest id, then text hash) of each group, and for each fingerprint that of its group."""
+    if not 0 <= distance < SEGMENTS:
+        raise ValueError("distance must be 0 to 3: a larger one leaves no segment equal")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    distinct = prints.groupBy("fp").agg(F.min(row).alias("first"))
+    keyed = _split_crowds(distinct.select(F.explode(_keys(F.col("fp"))).alias("key"), "fp"), CROWD)
+    links = keyed.repartition("key").sortWithinPartitions("key", "fp").mapInArrow(_links(distance), "a bigint, b bigint")
+    parts = connected_components(links)
+    named = distinct.join(parts, distinct.fp == parts.node, "left").select("fp", "first", F.coalesce("component", "fp").alias("part"))
+    # Stored sides let the joins split a group that very many documents are in.
+    named = stored(named, "named-prints")
+    smallest = stored(named.groupBy("part").agg(F.min("first").alias("first")), "print-groups")
+    return smallest.select("first.*"), stored(named.drop("first").join(smallest, "part").select("fp", "first"), "grouped-prints")
+
+
 def simhash_groups(
     docs: DataFrame, shingle: int = 3, distance: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -153,23 +198,11 @@ def simhash_groups(
     any other. A null id is never the smallest unless its group has no other.
     Other columns are ignored.
     """
-    if not 0 <= distance < SEGMENTS:
-        raise ValueError("distance must be 0 to 3: a larger one leaves no segment equal")
     checkpoint_root(docs.sparkSession)
     prints = fingerprints(docs, shingle, id_col, text_col).checkpoint()
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    keyed = distinct.select(F.explode(_keys(F.col("fp"))).alias("key"), "fp")
-    links = keyed.repartition("key").sortWithinPartitions("key", "fp").mapInArrow(_links(distance), "a bigint, b bigint")
-    parts = connected_components(links)
-    named = distinct.join(parts, distinct.fp == parts.node, "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("part")
-    )
-    # Stored sides let the joins split a group that very many documents are in.
-    named = stored(named, "named-prints")
-    smallest = stored(named.groupBy("part").agg(F.min("first_id").alias("component_id")), "print-groups")
-    by_print = stored(named.join(smallest, "part").select("fp", "component_id"), "grouped-prints")
+    _, by_print = _groups(prints, distance)
     return prints.join(by_print, "fp").select(
-        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), F.col("first.doc_id").alias("component_id")
     )
 
 
@@ -178,9 +211,12 @@ def drop_near_copies(
 ) -> DataFrame:
     """``docs`` with one document of each group of ``simhash_groups``: the one with the smallest id.
 
-    Repeated rows stay once. Rows without an id are only compared with each
-    other's exact text.
+    Rows are told apart by id and text: one that shares its id with a copy stays if
+    its own text is no copy. Repeated rows stay once. A row without an id stays if
+    no other of its group has one.
     """
-    groups = simhash_groups(docs, shingle, distance, id_col, text_col)
-    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col))
-    return docs.join(gone, id_col, "left_anti").dropDuplicates([id_col, text_col]).select(*docs.columns)
+    checkpoint_root(docs.sparkSession)
+    kept, _ = _groups(fingerprints(docs, shingle, id_col, text_col).checkpoint(), distance)
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text") == F.col("text_hash"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "text"]).select("row.*")

@@ -50,9 +50,16 @@ def test_every_window_is_found(spark):
     bench = spark.createDataFrame([(*i, "x") for i in items], "item_id long, text string, hash string")
     got = sorted(map(tuple, find_benchmark_passages(table, bench).collect()), key=str)
     assert got == sorted(plain(docs, items), key=str)
-    clean = {d for d, *_, bad in plain(docs, items) if not bad} - {d for d, *_, bad in plain(docs, items) if bad}
+    clean = sorted((d for d, *_, bad in plain(docs, items) if not bad), key=str)
     kept = drop_contaminated(table, bench)
     assert kept.columns == table.columns
-    assert {r.doc_id for r in kept.collect()} == clean | {None}
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == clean
     assert find_benchmark_passages(table.limit(0), bench).count() == 0
     assert find_benchmark_passages(table, bench.limit(0)).where("contaminated").count() == 0
+
+
+def test_item_ids_may_hold_commas(spark):
+    passage = "one two three four five six seven eight nine ten"
+    items = spark.createDataFrame([("a,b", passage), ("c", passage), ("", passage)], "item_id string, text string")
+    found = find_benchmark_passages(spark.createDataFrame([("x", passage)], "doc_id string, text string"), items).first()
+    assert found.n_items == 3 and found.items_sha256 == hashlib.sha256(b",a,b,c").hexdigest()

@@ -60,3 +60,11 @@ def test_mix(spark):
     for r in got:
         counts[r.doc_id] = counts.get(r.doc_id, 0) + r.copies
     assert {r.doc_id: r["count"] for r in repeated.groupBy("doc_id").count().collect()} == {d: n for d, n in counts.items() if n}
+
+
+def test_documents_without_an_id_are_drawn_one_by_one(spark):
+    rows = [(None, f"text {i} of three", "a") for i in range(3000)] + [(None, "other " * 9000, "b")]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 2), share=0.5).collect()
+    taken = sum(r.taken for r in got if r.source == "a")
+    target = next(r.target for r in got if r.source == "a")
+    assert 0 < target % 12_000 and abs(taken - target) < 0.1 * target

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from plantline.llm.components import connected_components
-from plantline.llm.simhash import _keys, drop_near_copies, fingerprint, link_groups, simhash_groups
+from plantline.llm.simhash import _keys, _links, _split_crowds, drop_near_copies, fingerprint, link_groups, simhash_groups
 
 
 def plain_components(nodes, linked):
@@ -82,3 +83,27 @@ def test_groups(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted({want[i] for i in want})
     assert simhash_groups(docs.limit(0)).count() == 0
+
+
+def test_crowded_keys_are_split_without_losing_a_link(spark):
+    rng = np.random.default_rng(4)
+    # All share the upper half; half of them lie within three bits of another one.
+    fps = {0xABCD1234 << 32 | int(x) for x in rng.integers(0, 1 << 32, 3000)}
+    fps |= {f ^ sum(1 << int(b) for b in rng.choice(36, rng.integers(1, 4), replace=False)) for f in list(fps)[:1500]}
+    signed = np.array(sorted(fps), np.uint64).view(np.int64).tolist()
+    prints = spark.createDataFrame([(f,) for f in signed], "fp long")
+    keyed = prints.selectExpr("fp").select(F.explode(_keys(F.col("fp"))).alias("key"), "fp")
+    split = _split_crowds(keyed, 100)
+    assert split.groupBy("key").count().agg({"count": "max"}).first()[0] < len(fps) / 20
+    links = lambda rows: rows.repartition("key").sortWithinPartitions("key", "fp").mapInArrow(_links(3), "a bigint, b bigint")
+    parts = lambda rows: sorted(map(tuple, connected_components(links(rows)).collect()))
+    whole = parts(keyed)
+    assert len(whole) >= 3000 and parts(split) == whole
+
+
+def test_copies_go_by_text_not_by_id(spark):
+    rng = np.random.default_rng(5)
+    a, b, c = (" ".join(rng.choice([f"w{i}" for i in range(500)], 80)) for _ in range(3))
+    rows = [(3, a), (7, a), (7, b), (7, b), (None, c), (None, a), (9, None), (None, "")]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, a), (7, b), (None, c), (9, None)], key=str)
