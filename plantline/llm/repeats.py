@@ -4,12 +4,12 @@ Suffixes of a whole corpus fit no single task, so equal strings are brought
 together first. Of all runs of ``RUN`` bytes in a string of the given length, the
 one with the least hash is its anchor; equal strings have equal anchors at equal
 offsets. Strings with an anchor that occurs nowhere else are unique and go no
-further.
+further: the hashes only pick candidates.
 
 The others are taken in pieces: up to 64 starts in a row whose strings share a
 core around the anchor. The core stands for one symbol, so a string becomes 64
-symbols whatever its length. Equal pieces are counted before they are shuffled.
-Different pieces with the same core form shards; merging the shards'
+symbols whatever its length. Equal pieces are counted before they are shuffled;
+two of each are enough. Pieces with the same core form shards; merging the shards'
 Burrows-Wheeler transforms (see ``bwt``) finds the starts that repeat.
 """
 
@@ -164,13 +164,14 @@ def _pieces(length: int, with_ends: bool):
 
 
 def repeated_masks(cores: np.ndarray, copies: np.ndarray, n: np.ndarray, left: np.ndarray, ends: list[bytes]) -> np.ndarray:
-    """For each distinct piece, a bit for each of its ``n`` starts whose string occurs elsewhere."""
-    full = (np.uint64(1) << (n.astype(np.uint64) % np.uint64(64))) - np.uint64(1)
-    full[n == STARTS] = np.uint64(2**64 - 1)
-    masks = np.where(copies > 1, full, np.uint64(0))
+    """For each distinct piece, a bit for each of its ``n`` starts whose string occurs elsewhere.
+
+    A piece with copies stands in the shards twice: more would show nothing new.
+    """
+    masks = np.zeros(len(n), np.uint64)
     symbol = np.cumsum(np.diff(cores, prepend=cores[:1]) != 0) + 257
-    alone = np.bincount(symbol)[symbol] == 1
-    strings, which = [], np.flatnonzero(~alone)
+    alone = np.bincount(symbol, np.minimum(copies, 2))[symbol] == 1
+    strings, which = [], np.repeat(np.arange(len(n)), np.where(alone, 0, np.minimum(copies, 2)))
     for i in which.tolist():
         around = np.frombuffer(ends[i], np.uint8).astype(np.int64) + 1
         strings.append(np.insert(around, left[i], symbol[i]))

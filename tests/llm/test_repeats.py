@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from plantline.llm import repeats
 from plantline.llm.bwt import shard_transform, shared_prefix
 from plantline.llm.repeats import remove_repeats
 
@@ -53,3 +54,10 @@ def test_removed_bytes(spark, length):
     got = remove_repeats(table, length).collect()
     assert sorted(map(tuple, got), key=str) == sorted(plain(docs, length), key=str)
     assert remove_repeats(table.limit(0), length).count() == 0
+
+
+def test_only_the_merged_transforms_mark_repeats(monkeypatch):
+    monkeypatch.setattr(repeats, "shared_prefix", lambda shards, depth: [np.zeros(len(t), bool) for t, _ in shards])
+    cores, ends = np.array([5, 5, 8]), [b"ab" * 40, b"cd" * 40, b"ef" * 40]
+    masks = repeats.repeated_masks(cores, np.array([9, 1, 2]), np.array([64, 64, 10]), np.array([0, 0, 3]), ends)
+    assert masks.tolist() == [0, 0, 0]
