@@ -6,7 +6,8 @@ pass sorts them one symbol deeper: a stable counting sort of the merged
 transform moves every suffix to the place of the one that is a symbol longer.
 Suffixes that stay in one block after n passes share their first n symbols, so
 blocks are the repeated intervals and the pass that parts two neighbours gives
-their common prefix. No suffixes are compared or sorted again.
+their common prefix. No suffixes are compared or sorted again. Ends count as equal
+while merging, so that copies stay in one block and merging ends early.
 """
 
 from __future__ import annotations
@@ -52,15 +53,17 @@ def shared_prefix(shards: Sequence[tuple[np.ndarray, np.ndarray]], depth: int) -
         parted = np.diff(merged[longer].astype(np.int64), prepend=-1) != 0
         parted |= np.diff(block[longer], prepend=-1) != 0
         new_shard = np.concatenate([ends, shard[longer]])
-        new_block = np.concatenate([np.arange(len(ends)), len(ends) + np.cumsum(parted) - 1])
+        new_block = np.concatenate([np.zeros(len(ends), np.int64), np.cumsum(parted)])
         settled = np.array_equal(new_block, block) and np.array_equal(new_shard, shard)
         shard, block = new_shard, new_block
         if settled:
             break
     repeated = (np.bincount(block) > 1)[block][np.argsort(shard, kind="stable")]
     out = []
-    for (_, order), flags in zip(shards, np.split(repeated, np.cumsum(sizes)[:-1])):
+    for (transform, order), flags in zip(shards, np.split(repeated, np.cumsum(sizes)[:-1])):
         places = np.empty(len(order), bool)
         places[order] = flags
-        out.append(places)
+        end = np.sort(order[: np.count_nonzero(transform == 0)])
+        at = np.arange(len(order))
+        out.append(places & (end[np.searchsorted(end, at)] - at >= depth))  # not those that are shorter
     return out

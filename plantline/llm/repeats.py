@@ -163,28 +163,41 @@ def _pieces(length: int, with_ends: bool):
     return run
 
 
+def _merged(strings: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each suffix shares its first ``depth`` symbols with another, and where each string begins."""
+    shard = np.cumsum([len(s) for s in strings]) // SHARD_SYMBOLS
+    cuts = [*np.flatnonzero(np.diff(shard, prepend=-1)).tolist(), len(strings)]
+    groups = [strings[a:b] for a, b in zip(cuts, cuts[1:]) if a < b]
+    flags = np.concatenate(shared_prefix([shard_transform(g) for g in groups], depth))
+    return flags, np.concatenate([[0], np.cumsum([len(s) + 1 for s in strings])])
+
+
 def repeated_masks(cores: np.ndarray, copies: np.ndarray, n: np.ndarray, left: np.ndarray, ends: list[bytes]) -> np.ndarray:
     """For each distinct piece, a bit for each of its ``n`` starts whose string occurs elsewhere.
 
-    A piece with copies stands in the shards twice: more would show nothing new.
+    A piece with copies stands in the shards twice: more would show nothing new. What
+    all pieces of a core have in common is one symbol: the core, or all of the only piece.
     """
     masks = np.zeros(len(n), np.uint64)
     symbol = np.cumsum(np.diff(cores, prepend=cores[:1]) != 0) + 257
-    alone = np.bincount(symbol, np.minimum(copies, 2))[symbol] == 1
-    strings, which = [], np.repeat(np.arange(len(n)), np.where(alone, 0, np.minimum(copies, 2)))
-    for i in which.tolist():
-        around = np.frombuffer(ends[i], np.uint8).astype(np.int64) + 1
-        strings.append(np.insert(around, left[i], symbol[i]))
-    if not strings:
-        return masks
-    shard = np.cumsum([len(s) for s in strings]) // SHARD_SYMBOLS
-    cuts = [*np.flatnonzero(np.diff(shard, prepend=-1)).tolist(), len(strings)]
-    groups = [strings[a:b] for a, b in zip(cuts, cuts[1:]) if a < b]
-    flags = np.concatenate(shared_prefix([shard_transform(g) for g in groups], STARTS))
-    at = np.concatenate([[0], np.cumsum([len(s) + 1 for s in strings])])
-    for k, i in enumerate(which.tolist()):
-        bits = np.flatnonzero(flags[at[k] : at[k] + n[i]]).astype(np.uint64)
-        masks[i] |= np.bitwise_or.reduce(np.uint64(1) << bits) if len(bits) else np.uint64(0)
+    pieces = np.bincount(symbol)[symbol]
+    twice = np.minimum(copies, 2)
+
+    only = np.repeat(np.flatnonzero(pieces == 1), twice[pieces == 1])
+    if len(only):
+        flags, at = _merged([symbol[i : i + 1] for i in only.tolist()], 1)
+        full = (np.uint64(1) << (n.astype(np.uint64) % np.uint64(64))) - np.uint64(1)
+        full[n == STARTS] = np.uint64(2**64 - 1)
+        found = only[flags[at[:-1]]]
+        masks[found] = full[found]
+
+    several = np.repeat(np.flatnonzero(pieces > 1), twice[pieces > 1])
+    if len(several):
+        around = [np.frombuffer(ends[i], np.uint8).astype(np.int64) + 1 for i in several.tolist()]
+        flags, at = _merged([np.insert(a, left[i], symbol[i]) for i, a in zip(several.tolist(), around)], STARTS)
+        for k, i in enumerate(several.tolist()):
+            bits = np.flatnonzero(flags[at[k] : at[k] + n[i]]).astype(np.uint64)
+            masks[i] |= np.bitwise_or.reduce(np.uint64(1) << bits) if len(bits) else np.uint64(0)
     return masks
 
 
