@@ -1,10 +1,8 @@
 """Robust scaling and least-squares linear regression on DataFrames.
 
-The fit is one distributed aggregation: the Gram matrix of the scaled
-features with an intercept column, plus their products with the label, all
-sums computed map-side. Only these (p+1)^2 numbers reach the driver, where
-the normal equations are solved with the minimum-norm least-squares
-solution. Quantiles are exact by default (distributed ranking) or
+The fit is one pass: every task reduces its rows to a triangular factor (see
+``least_squares``), and only the merged one, a few numbers for each pair of
+columns, reaches the driver. Quantiles are exact by default (distributed ranking) or
 approximate from mergeable sketches.
 """
 
@@ -13,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantline.operators.least_squares import collect_factors, fit, group_factors
 from plantline.operators.positions import exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -113,26 +111,11 @@ def fit_least_squares(scaled: DataFrame, features: Sequence[str], label: str) ->
 
     Returns (coefficients, intercept, number of rows).
     """
-    p = len(features)
-    xs = [F.lit(1.0), *[F.col(f).cast("double") for f in features]]
-    y = F.col(label).cast("double")
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(p + 1):
-        for j in range(i, p + 1):
-            aggs.append(F.sum(xs[i] * xs[j]).alias(f"g{i}_{j}"))
-        aggs.append(F.sum(xs[i] * y).alias(f"b{i}"))
-    row = scaled.agg(*aggs).first()
-    n = int(row["n"])
-    if n == 0:
+    found = collect_factors(group_factors(scaled, features, label))
+    if not found:
         raise ValueError("cannot fit a model on an empty training set")
-    gram = np.zeros((p + 1, p + 1))
-    rhs = np.zeros(p + 1)
-    for i in range(p + 1):
-        for j in range(i, p + 1):
-            gram[i, j] = gram[j, i] = row[f"g{i}_{j}"]
-        rhs[i] = row[f"b{i}"]
-    sol, *_ = np.linalg.lstsq(gram, rhs, rcond=None)
-    return [float(v) for v in sol[1:]], float(sol[0]), n
+    best = fit(next(iter(found.values())))
+    return best.coef.tolist(), best.intercept, best.n
 
 
 def fit_linear(

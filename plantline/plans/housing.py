@@ -3,10 +3,12 @@ check the export and register."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from plantline.operators import least_squares
 from plantline.operators import registry as reg
 from plantline.operators.regression import (
     LinearModel,
@@ -85,6 +87,28 @@ def housing_regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     return regression_metrics(rows, LABEL, model.prediction())
 
 
+def cross_validate_housing(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
+    """R squared and mean squared error of the regression on rows it was not fitted to, fold by fold.
+
+    A row's fold is the remainder of its id. The data are read once: each fold is
+    reduced to a factor, and a fold's model is fitted to the factors of all others.
+    """
+    rows = complete_rows(spark, root).withColumn("fold", F.pmod("id", F.lit(folds)).cast("int"))
+    found = least_squares.collect_factors(least_squares.group_factors(rows, FEATURES, LABEL, by="fold"))
+    out = []
+    for fold, test in sorted(found.items()):
+        others = [r for f, r in found.items() if f != fold]
+        if not others:  # nothing to fit
+            out.append((fold, 0, least_squares.row_count(test), None, None))
+            continue
+        best = least_squares.fit(np.concatenate(others))
+        n = least_squares.row_count(test)
+        error = least_squares.squared_error(test, best.intercept, best.coef)
+        r2 = least_squares.r_squared(error, least_squares.total_squares(test), float(test[:, -1] @ test[:, -1]))
+        out.append((fold, best.n, n, r2, error / n))
+    return spark.createDataFrame(out, "fold int, n_train bigint, n_test bigint, r2 double, mse double")
+
+
 def predict_housing_fitted(spark: SparkSession, root: str) -> DataFrame:
     """The fitted model applied in double precision to every feature row."""
     _, model = fitted_model(spark, root)
