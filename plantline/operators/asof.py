@@ -175,3 +175,26 @@ def previous_value(
         F.col("_prev")[ts].alias("prev_timestamp"),
         F.col("_prev")[value_col].alias("prev_value"),
     )
+
+
+def near_in_time(
+    left: DataFrame, right: DataFrame, *, key: str, ts: str, before: dt.timedelta | int, after: dt.timedelta | int
+) -> DataFrame:
+    """Pairs (``left``, ``right``) of rows with one ``key`` where the right row's time lies from ``before``
+    earlier to ``after`` later than the left one's, both ends included.
+
+    Time is cut into slices as long as that range. A left row goes to the two or three
+    slices that its range touches, a right row to its own, and only rows of one slice are
+    compared. Rows with a NULL key or time are in no pair.
+    """
+    before_us, after_us = _to_micros(before), _to_micros(after)
+    if before_us + after_us < 0:
+        raise ValueError("the range must not end before it begins")
+    slice_us = before_us + after_us + 1
+    own = lambda at: F.floor(at / F.lit(slice_us))
+    at = micros(ts)
+    # The right side is the larger one: it is not copied.
+    a = left.select(F.struct("*").alias("left"), F.col(key).alias("_ka"), at.alias("_a"), F.explode(F.sequence(own(at - before_us), own(at + after_us))).alias("_sa"))
+    b = right.select(F.struct("*").alias("right"), F.col(key).alias("_kb"), at.alias("_b"), own(at).alias("_sb"))
+    inside = (F.col("_b") - F.col("_a")).between(-before_us, after_us)
+    return a.join(b, (F.col("_ka") == F.col("_kb")) & (F.col("_sa") == F.col("_sb")) & inside).select("left", "right")

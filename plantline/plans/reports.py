@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plantline.functions.text import device_key
 from plantline.functions.time import micros
+from plantline.operators.asof import near_in_time
 from plantline.operators.positions import exact_quantiles
 from plantline.plans.messages import flatten_sensor
 from plantline.plans.tags import readings
@@ -87,3 +88,26 @@ def tag_outlier_report(spark: SparkSession, root: str, threshold: float = 3.0) -
     columns = ["msg_id", "application_uri", "display_name", "source_timestamp", "value", "median", "scale"]
     far = rows.join(usual, "_series").select(*columns, ((F.col("value") - F.col("median")) / F.col("scale")).alias("deviation"))
     return far.where(F.abs("deviation") > threshold)
+
+
+def outlier_context(spark: SparkSession, root: str, around: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """For each outlier, how the other tags of its device behaved shortly before and after.
+
+    One row per outlier and other tag with readings at most ``around`` away; a reading at
+    the outlier's own time counts as after it.
+    """
+    tag = device_key("display_name")
+    outliers = tag_outlier_report(spark, root).where("source_timestamp is not null").select(
+        device_key("application_uri").alias("_key"), "source_timestamp", "msg_id", "application_uri", tag.alias("_tag")
+    )
+    reads = readings(spark, root).where("application_uri is not null and display_name is not null and value is not null")
+    others = reads.select(device_key("application_uri").alias("_key"), "source_timestamp", "display_name", "value")
+    pairs = near_in_time(outliers, others, key="_key", ts="source_timestamp", before=around, after=around)
+    of, near = F.col("left"), F.col("right")
+    other = device_key(near["display_name"])
+    before = near["source_timestamp"] < of["source_timestamp"]
+    sides = {"before": F.when(before, near["value"]), "after": F.when(~before, near["value"])}
+    stats = [how(value).alias(f"{name}_{side}") for side, value in sides.items() for name, how in (("n", F.count), ("avg", F.avg))]
+    outlier = [of[c].alias(c) for c in ("msg_id", "application_uri", "source_timestamp")]
+    found = pairs.where(other != of["_tag"]).groupBy(*outlier, other.alias("_other")).agg(F.min(near["display_name"]).alias("other_tag"), *stats)
+    return found.drop("_other")

@@ -83,8 +83,8 @@ def earliest_delivery(df: DataFrame, key: str = "msg_id", at: str = "enqueued_at
 TAG_FIELDS = ["NodeId", "EndpointUrl", "ApplicationUri", "DisplayName", "Value"]
 
 
-def parse_tag_messages(raw: DataFrame) -> DataFrame:
-    """Typed long readings from raw tag messages, one per distinct ``msg_id``.
+def readable_tags(raw: DataFrame) -> DataFrame:
+    """Typed long readings from raw tag messages, one per delivery that can be read.
 
     Bodies that are NULL, empty, truncated or not JSON objects give no row.
     Keys match with exact case. ``value`` is the tag value when it is a JSON
@@ -107,7 +107,12 @@ def parse_tag_messages(raw: DataFrame) -> DataFrame:
             json_text(F.col("_val.Value"), "body", "$.Value.Value").alias("value_text"),
         )
     )
-    return earliest_delivery(parsed).select(*READING_COLUMNS)
+    return parsed.select(*READING_COLUMNS)
+
+
+def parse_tag_messages(raw: DataFrame) -> DataFrame:
+    """The readings of ``readable_tags``, one per distinct ``msg_id``: its earliest delivery."""
+    return earliest_delivery(readable_tags(raw)).select(*READING_COLUMNS)
 
 
 def _sensor_groups() -> Column:

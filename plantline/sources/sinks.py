@@ -38,6 +38,17 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
+def empty_files(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the files without content in a folder and those below it."""
+    fs, hpath = _folder(spark, path)
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        file = files.next()
+        if not file.getLen():
+            found.append(file.getPath().toString())
+    return found
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     fs, hpath = _folder(spark, path)

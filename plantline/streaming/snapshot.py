@@ -9,18 +9,22 @@ emitted once:
   allowed lateness older than the newest source time among readings that
   arrived before it (arrival order is ``(enqueued_at, msg_id)``, carried
   across batches). Readings with no source time are never dropped.
-* Kept readings go to a readings table partitioned by date, once per msg_id.
+* Kept readings are held as pending, once per msg_id.
 * A kept reading is emitted when its time is strictly older than the newest
   time seen minus the allowed lateness: any later arrival older than it
   would be dropped. So each batch emits one band of event time, from the limit
   the batch before it reached to its own, and reads the band and one look-back
   before it. ``flush`` emits the rest once the input has ended.
+* Pending readings are forgotten once they are emitted and older than the look-back:
+  each time event time has gone on by ``renew``, those still needed are written to the
+  other of two tables, in place of what it held. So stored state covers no more than
+  the lateness, the look-back and twice ``renew``, however long the stream runs.
 * Emitted rows get identity ids continuing from the snapshot table's largest.
 
-Each batch notes the newest time and the last id it reached. A retried batch
-starts from the notes of the one before it and inserts only what is not yet
-stored, so it changes nothing. Date partitions older than the allowed lateness
-are read again only if a message of that date is delivered again.
+Each batch notes the newest time, the last id and the table of pending readings it
+reached. A retried batch starts from the notes of the one before it and inserts only
+what is not yet stored, so it changes nothing. A message delivered again after it was
+forgotten is found in the snapshot table, of which only its date is read.
 """
 
 from __future__ import annotations
@@ -35,22 +39,25 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from plantline.functions.time import micros
 from plantline.operators import asof
-from plantline.operators.positions import prior_running_max
 from plantline.sources import messages as msg
 from plantline.sources import sinks
 from plantline.streaming.control import StreamJob
 from plantline.streaming.ingest import _trigger, uplink
+from plantline.streaming.lateness import ALLOWED, mark_late
 
 SNAPSHOT_COLUMNS = ["msg_id", "source_timestamp", "node_id", "application_uri", "DipData", "SpikeData", "RandomSignedInt32"]
-PROGRESS_SCHEMA = StructType([StructField("newest_us", LongType()), StructField("last_id", LongType())])
+PROGRESS_SCHEMA = StructType([StructField(c, LongType()) for c in ("newest_us", "last_id", "turn", "turned_us")])
 READINGS_BY_DATE = StructType([*msg.READING_SCHEMA.fields, StructField("reading_date", DateType())])
 
 
 class Progress(NamedTuple):
-    """The newest source time seen (microseconds) and the last id given."""
+    """The newest source time seen (microseconds), the last id given, how often pending readings
+    were written anew, and the limit of emission when they last were."""
 
     newest_us: int | None = None
     last_id: int = 0
+    turn: int = 0
+    turned_us: int | None = None
 
 
 def _between(start_us: int | None, end_us: int | None) -> Column:
@@ -73,16 +80,18 @@ class SnapshotStream:
         job: StreamJob,
         tags: tuple[str, ...] = ("DipData", "SpikeData", "RandomSignedInt32"),
         within: dt.timedelta = dt.timedelta(minutes=3),
-        lateness: dt.timedelta = dt.timedelta(hours=12),
+        lateness: dt.timedelta = ALLOWED,
+        renew: dt.timedelta = dt.timedelta(hours=3),
     ):
         self.job = job
         self.tags = tags
         self.within_us = int(within / dt.timedelta(microseconds=1))
+        self.lateness = lateness
         self.lateness_us = int(lateness / dt.timedelta(microseconds=1))
+        self.renew_us = int(renew / dt.timedelta(microseconds=1))
 
-    @property
-    def kept_path(self) -> str:
-        return self.job.output("kept_readings")
+    def pending_path(self, turn: int) -> str:
+        return self.job.output(f"pending-{turn % 2}")
 
     @property
     def dropped_path(self) -> str:
@@ -103,7 +112,7 @@ class SnapshotStream:
         if last < 0:
             return last, Progress()
         notes = sinks.read_target(spark, f"{self.progress_path}/epoch={last}", PROGRESS_SCHEMA)
-        return last, Progress(*notes.agg(F.max("newest_us"), F.coalesce(F.max("last_id"), F.lit(0))).first())
+        return last, Progress(*notes.orderBy(F.desc("last_id")).first())
 
     def _note(self, spark: SparkSession, epoch_id: int, reached: Progress) -> None:
         notes = spark.createDataFrame([tuple(reached)], PROGRESS_SCHEMA)
@@ -113,34 +122,41 @@ class SnapshotStream:
         """Store the batch's readings, then emit those that can no longer change."""
         spark = batch.sparkSession
         _, before = self._progress(spark, epoch_id)
-        reads = msg.parse_tag_messages(batch).withColumn("reading_date", F.to_date("source_timestamp"))
+        reads = msg.parse_tag_messages(batch).withColumn("reading_date", F.to_date("source_timestamp")).checkpoint(eager=True)
         # Readings stored by an interrupted try count here too, so a retry drops the same ones.
-        ordered = prior_running_max(
-            reads, [F.col("enqueued_at").asc(), F.col("msg_id").asc()], micros("source_timestamp"), "_m"
-        )
-        newest_before = F.greatest(F.col("_m"), F.lit(before.newest_us).cast("bigint"))
-        late = newest_before - micros("source_timestamp") > F.lit(self.lateness_us)
-        staged = ordered.withColumn("_late", F.coalesce(late, F.lit(False))).drop("_m").checkpoint(eager=True)
-        rows = staged.drop("_late")
-        known = [sinks.stored_on_dates_of(rows, path).select("msg_id") for path in (self.kept_path, self.dropped_path)]
-        fresh = staged.join(known[0].union(known[1]), "msg_id", "left_anti").checkpoint(eager=True)
+        marked = mark_late(reads, before.newest_us, self.lateness)
+        pending = sinks.read_target(spark, self.pending_path(before.turn), reads.schema)
+        # On time and delivered before, a reading is still pending; only others may have been forgotten.
+        other = marked.where(F.col("_late") | F.col("source_timestamp").isNull()).drop("_late")
+        known = [sinks.stored_on_dates_of(other, path).select("msg_id") for path in (self.table_path, self.dropped_path)]
+        known = pending.select("msg_id").union(known[0]).union(known[1])
+        fresh = marked.join(known, "msg_id", "left_anti").checkpoint(eager=True)
         sinks.write(fresh.where("_late").drop("_late"), self.dropped_path, "append", partition_by=["reading_date"])
-        sinks.write(fresh.where("not _late").drop("_late"), self.kept_path, "append", partition_by=["reading_date"])
-        newest = staged.agg(F.max(micros("source_timestamp"))).first()[0]
+
+        kept, undated = fresh.where("not _late").drop("_late"), reads.where(F.col("source_timestamp").isNull())
+        limit, turn, turned_us = self._limit(before.newest_us), before.turn, before.turned_us
+        kept = kept.where(F.col("source_timestamp").isNotNull())
+        if limit is not None and (turned_us is None or limit - turned_us >= self.renew_us):
+            needed = pending.where(_between(limit - self.within_us, None)).select(*kept.columns)
+            turn, turned_us = turn + 1, limit
+            sinks.write(needed.union(kept), self.pending_path(turn), "overwrite", partition_by=["reading_date"])
+        else:
+            sinks.write(kept, self.pending_path(turn), "append", partition_by=["reading_date"])
+
+        newest = reads.agg(F.max(micros("source_timestamp"))).first()[0]
         newest = max((v for v in (before.newest_us, newest) if v is not None), default=None)
-        undated = rows.where(F.col("source_timestamp").isNull())
-        last_id = self._emit(spark, before, self._limit(newest), undated)
-        self._note(spark, epoch_id, Progress(newest, last_id))
+        last_id = self._emit(spark, before._replace(turn=turn), self._limit(newest), undated)
+        self._note(spark, epoch_id, Progress(newest, last_id, turn, turned_us))
 
     def _limit(self, newest_us: int | None) -> int | None:
         """Readings before this time are final."""
         return None if newest_us is None else newest_us - self.lateness_us
 
     def _emit(self, spark: SparkSession, before: Progress, end_us: int | None, undated: DataFrame) -> int:
-        """Append snapshot rows of the kept readings from the limit of ``before`` up to ``end_us``,
+        """Append snapshot rows of the pending readings from the limit of ``before`` up to ``end_us``,
         and of the ``undated`` readings. Returns the last id given."""
         start_us = self._limit(before.newest_us)
-        kept = sinks.read_target(spark, self.kept_path, undated.schema)
+        kept = sinks.read_target(spark, self.pending_path(before.turn), undated.schema)
         context = kept.where(_between(None if start_us is None else start_us - self.within_us, end_us))
         snap = asof.tag_snapshot(
             context.unionByName(undated), tags=self.tags, within=dt.timedelta(microseconds=self.within_us)
@@ -160,12 +176,12 @@ class SnapshotStream:
         )
 
     def flush(self, spark: SparkSession) -> None:
-        """Emit every remaining kept reading: event time has passed them all."""
+        """Emit every remaining pending reading: event time has passed them all."""
         epoch_id, reached = self._progress(spark)
         if reached.newest_us is None:
             return
         none = spark.createDataFrame([], READINGS_BY_DATE)
-        self._note(spark, epoch_id, Progress(reached.newest_us, self._emit(spark, reached, None, none)))
+        self._note(spark, epoch_id, reached._replace(last_id=self._emit(spark, reached, None, none)))
 
     def dropped_count(self, spark: SparkSession) -> int:
         return sinks.read_target(spark, self.dropped_path, READINGS_BY_DATE).count()

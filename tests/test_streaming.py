@@ -52,6 +52,9 @@ def test_snapshot_stream_survives_a_stop_between_its_writes(spark, tmp_path, mon
     state.flush(spark)
     state.flush(spark)
     assert state.dropped_count(spark) == 1
+    _, reached = state._progress(spark)
+    pending = spark.read.parquet(state.pending_path(reached.turn))
+    assert sorted(r.msg_id for r in pending.collect()) == [2, 4, 6]  # message 1 is forgotten
     got = spark.read.parquet(state.table_path)
     assert sorted(r.id for r in got.collect()) == [1, 2, 3, 4, 5]
     everything = spark.createDataFrame([r for b in BATCHES for r in b], ingest.TAG_RAW_SCHEMA)
