@@ -12,7 +12,7 @@ from plantline.operators import asof
 from plantline.plans import messages
 from plantline.session import prepare
 from plantline.sources import messages as msg
-from plantline.streaming import control, ingest
+from plantline.streaming import control, ingest, named
 from plantline.streaming.snapshot import SnapshotStream
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -110,3 +110,35 @@ def test_forwarded_lines_equal_the_bodies(spark, root_tiny, tmp_path):
     assert sorted(r.payload for r in sent.collect()) == bodies
     lines = spark.read.text(control.open_job(spark, "forward-raw", str(tmp_path)).output("uplink"))
     assert sorted(r.value for r in lines.collect()) == sorted(x for b in bodies for x in b.splitlines() or [""])
+
+
+def test_rows_reach_a_named_table_by_column_name_and_once(spark, tmp_path, monkeypatch):
+    spark.sql(f"CREATE TABLE alarms_by_name (note STRING, Peak DOUBLE, id BIGINT, place INT) USING parquet LOCATION '{tmp_path}/t'")
+    job = control.StreamJob("alarms", str(tmp_path / "job"))
+    rows = lambda *r: spark.createDataFrame(list(r), "id bigint, peak double")
+    append = named.table_appender("alarms_by_name", job, "id")
+    append(rows((1, 0.5), (2, 1.5)), 0)
+    append(rows((3, 2.5)), 1)
+    # The last batch comes again after a restart, with a row that had not been written.
+    named.table_appender("alarms_by_name", job, "id")(rows((3, 2.5), (4, 3.5)), 1)
+    got = spark.read.table("alarms_by_name").orderBy("id").collect()
+    assert [tuple(r) for r in got] == [(None, i - 0.5, i, None) for i in (1, 2, 3, 4)]
+
+
+def test_latest_values_survive_a_stop_before_the_table_is_switched(spark, tmp_path, monkeypatch):
+    prepare(spark)
+    latest = named.LatestValues(control.StreamJob("latest", str(tmp_path)), "latest_after_stop")
+    state = lambda: sorted((r.display_name, r.msg_id) for r in spark.read.table("latest_after_stop").collect())
+    batches = [spark.createDataFrame(rows, ingest.TAG_RAW_SCHEMA) for rows in BATCHES]
+    latest.process(batches[0], 0)
+    assert state() == [("DipData", 1)]
+    with monkeypatch.context() as patch:
+        patch.setattr(named.LatestValues, "_point", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            latest.process(batches[1], 1)
+    assert state() == [("DipData", 1)]
+    for epoch in (1, 2):
+        latest.process(batches[epoch], epoch)
+        assert state() == [("DipData", 4), ("SpikeData", 2)]  # late or undated readings replace nothing
+    latest.process(batches[3], 3)
+    assert state() == [("DipData", 6), ("SpikeData", 2)]
