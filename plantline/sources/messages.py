@@ -125,8 +125,8 @@ def _sensor_measures() -> list[Column]:
     return [json_number(F.col(p.replace("$", "_g"))).alias(n) for n, p in SENSOR_PATHS.items()]
 
 
-def flatten_sensor(raw: DataFrame) -> DataFrame:
-    """Typed sensor rows from raw sensor messages, one per distinct ``msg_id``.
+def readable_sensors(raw: DataFrame) -> DataFrame:
+    """Typed sensor rows from raw sensor messages, one per delivery that can be read.
 
     ``time_created`` comes from ``timeCreated`` (exact case); each measure is
     a DOUBLE only when the field is a JSON number, NULL when it or its parent
@@ -144,7 +144,12 @@ def flatten_sensor(raw: DataFrame) -> DataFrame:
             *_sensor_measures(),
         )
     )
-    return earliest_delivery(parsed).select(*SENSOR_COLUMNS)
+    return parsed
+
+
+def flatten_sensor(raw: DataFrame) -> DataFrame:
+    """The rows of ``readable_sensors``, one per distinct ``msg_id``: its earliest delivery."""
+    return earliest_delivery(readable_sensors(raw)).select(*SENSOR_COLUMNS)
 
 
 def line_feed(line: Column) -> Column:

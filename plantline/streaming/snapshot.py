@@ -1,41 +1,25 @@
 """The wide snapshot as a stream, exact whatever the batch sizes.
 
 Per reading, the latest earlier value of each tag on its device within the
-look-back needs every earlier reading, including late ones. Readings are
-held until no reading that could still be accepted can precede them, then
-emitted once:
-
-* A reading is dropped as late when its source time is more than the
-  allowed lateness older than the newest source time among readings that
-  arrived before it (arrival order is ``(enqueued_at, msg_id)``, carried
-  across batches). Readings with no source time are never dropped.
-* Kept readings are held as pending, once per msg_id.
-* A kept reading is emitted when its time is strictly older than the newest
-  time seen minus the allowed lateness: any later arrival older than it
-  would be dropped. So each batch emits one band of event time, from the limit
-  the batch before it reached to its own, and reads the band and one look-back
-  before it. ``flush`` emits the rest once the input has ended.
-* Pending readings are forgotten once they are emitted and older than the look-back:
-  each time event time has gone on by ``renew``, those still needed are written to the
-  other of two tables, in place of what it held. So stored state covers no more than
-  the lateness, the look-back and twice ``renew``, however long the stream runs.
-* Emitted rows get identity ids continuing from the snapshot table's largest.
-
-Each batch notes the newest time, the last id and the table of pending readings it
-reached. A retried batch starts from the notes of the one before it and inserts only
-what is not yet stored, so it changes nothing. A message delivered again after it was
-forgotten is found in the snapshot table, of which only its date is read.
+look-back needs every earlier reading, including late ones. Readings are therefore
+held until they are final (see ``pending``), then emitted once: each batch emits one
+band of event time and reads the band and one look-back before it. ``flush`` emits the
+rest once the input has ended. Readings without a source time are emitted at once.
+Emitted rows get identity ids continuing from the snapshot table's largest.
+
+A retried batch inserts only what is not yet stored, so it changes nothing. A message
+delivered again after it was forgotten is found in the snapshot table, of which only
+its date is read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from plantline.functions.time import micros
 from plantline.operators import asof
@@ -43,81 +27,31 @@ from plantline.sources import messages as msg
 from plantline.sources import sinks
 from plantline.streaming.control import StreamJob
 from plantline.streaming.ingest import _trigger, uplink
-from plantline.streaming.lateness import ALLOWED, mark_late
+from plantline.streaming.lateness import mark_late
+from plantline.streaming.pending import PendingStream, Progress, between
 
 SNAPSHOT_COLUMNS = ["msg_id", "source_timestamp", "node_id", "application_uri", "DipData", "SpikeData", "RandomSignedInt32"]
-PROGRESS_SCHEMA = StructType([StructField(c, LongType()) for c in ("newest_us", "last_id", "turn", "turned_us")])
 READINGS_BY_DATE = StructType([*msg.READING_SCHEMA.fields, StructField("reading_date", DateType())])
 
 
-class Progress(NamedTuple):
-    """The newest source time seen (microseconds), the last id given, how often pending readings
-    were written anew, and the limit of emission when they last were."""
-
-    newest_us: int | None = None
-    last_id: int = 0
-    turn: int = 0
-    turned_us: int | None = None
-
-
-def _between(start_us: int | None, end_us: int | None) -> Column:
-    """Readings from ``start_us`` to before ``end_us``; the dates spare a scan all other partitions."""
-    inside = F.col("source_timestamp").isNotNull()
-    if start_us is not None:
-        start = F.timestamp_micros(F.lit(start_us).cast("bigint"))
-        inside &= (F.col("reading_date") >= F.to_date(start)) & (F.col("source_timestamp") >= start)
-    if end_us is not None:
-        end = F.timestamp_micros(F.lit(end_us).cast("bigint"))
-        inside &= (F.col("reading_date") <= F.to_date(end)) & (F.col("source_timestamp") < end)
-    return inside
-
-
-class SnapshotStream:
-    """State folders and the per-batch logic of the snapshot stream."""
+class SnapshotStream(PendingStream):
+    """State and per-batch logic of the snapshot stream."""
 
     def __init__(
         self,
         job: StreamJob,
         tags: tuple[str, ...] = ("DipData", "SpikeData", "RandomSignedInt32"),
         within: dt.timedelta = dt.timedelta(minutes=3),
-        lateness: dt.timedelta = ALLOWED,
-        renew: dt.timedelta = dt.timedelta(hours=3),
+        **options,
     ):
-        self.job = job
+        super().__init__(job, **options)
         self.tags = tags
         self.within_us = int(within / dt.timedelta(microseconds=1))
-        self.lateness = lateness
-        self.lateness_us = int(lateness / dt.timedelta(microseconds=1))
-        self.renew_us = int(renew / dt.timedelta(microseconds=1))
-
-    def pending_path(self, turn: int) -> str:
-        return self.job.output(f"pending-{turn % 2}")
-
-    @property
-    def dropped_path(self) -> str:
-        return self.job.output("dropped_late")
-
-    @property
-    def progress_path(self) -> str:
-        return self.job.output("progress")
 
     @property
     def table_path(self) -> str:
         return self.job.output("snapshot")
 
-    def _progress(self, spark: SparkSession, before: int | None = None) -> tuple[int, Progress]:
-        """The newest noted batch (of those before ``before``) and what it reached."""
-        epochs = [int(n.removeprefix("epoch=")) for n in sinks.child_names(spark, self.progress_path) if n.startswith("epoch=")]
-        last = max((e for e in epochs if before is None or e < before), default=-1)
-        if last < 0:
-            return last, Progress()
-        notes = sinks.read_target(spark, f"{self.progress_path}/epoch={last}", PROGRESS_SCHEMA)
-        return last, Progress(*notes.orderBy(F.desc("last_id")).first())
-
-    def _note(self, spark: SparkSession, epoch_id: int, reached: Progress) -> None:
-        notes = spark.createDataFrame([tuple(reached)], PROGRESS_SCHEMA)
-        sinks.write(notes, f"{self.progress_path}/epoch={epoch_id}", "append")
-
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         """Store the batch's readings, then emit those that can no longer change."""
         spark = batch.sparkSession
@@ -133,35 +67,23 @@ class SnapshotStream:
         fresh = marked.join(known, "msg_id", "left_anti").checkpoint(eager=True)
         sinks.write(fresh.where("_late").drop("_late"), self.dropped_path, "append", partition_by=["reading_date"])
 
-        kept, undated = fresh.where("not _late").drop("_late"), reads.where(F.col("source_timestamp").isNull())
-        limit, turn, turned_us = self._limit(before.newest_us), before.turn, before.turned_us
-        kept = kept.where(F.col("source_timestamp").isNotNull())
-        if limit is not None and (turned_us is None or limit - turned_us >= self.renew_us):
-            needed = pending.where(_between(limit - self.within_us, None)).select(*kept.columns)
-            turn, turned_us = turn + 1, limit
-            sinks.write(needed.union(kept), self.pending_path(turn), "overwrite", partition_by=["reading_date"])
-        else:
-            sinks.write(kept, self.pending_path(turn), "append", partition_by=["reading_date"])
-
+        dated = F.col("source_timestamp").isNotNull()
+        reached = self._hold(fresh.where(~F.col("_late") & dated).drop("_late"), before, self.within_us)
         newest = reads.agg(F.max(micros("source_timestamp"))).first()[0]
         newest = max((v for v in (before.newest_us, newest) if v is not None), default=None)
-        last_id = self._emit(spark, before._replace(turn=turn), self._limit(newest), undated)
-        self._note(spark, epoch_id, Progress(newest, last_id, turn, turned_us))
-
-    def _limit(self, newest_us: int | None) -> int | None:
-        """Readings before this time are final."""
-        return None if newest_us is None else newest_us - self.lateness_us
+        last_id = self._emit(spark, reached, self._limit(newest), reads.where(~dated))
+        self._note(spark, epoch_id, reached._replace(newest_us=newest, last_id=last_id))
 
     def _emit(self, spark: SparkSession, before: Progress, end_us: int | None, undated: DataFrame) -> int:
         """Append snapshot rows of the pending readings from the limit of ``before`` up to ``end_us``,
         and of the ``undated`` readings. Returns the last id given."""
         start_us = self._limit(before.newest_us)
         kept = sinks.read_target(spark, self.pending_path(before.turn), undated.schema)
-        context = kept.where(_between(None if start_us is None else start_us - self.within_us, end_us))
+        context = kept.where(between(None if start_us is None else start_us - self.within_us, end_us))
         snap = asof.tag_snapshot(
             context.unionByName(undated), tags=self.tags, within=dt.timedelta(microseconds=self.within_us)
         ).withColumn("reading_date", F.to_date("source_timestamp"))
-        band, no_date = _between(start_us, end_us), F.col("source_timestamp").isNull()
+        band, no_date = between(start_us, end_us), F.col("source_timestamp").isNull()
         rows = snap.where(band | no_date)
         stored = sinks.read_target(spark, self.table_path, rows.withColumn("id", F.lit(0).cast("bigint")).schema)
         done = stored.where(band if undated.isEmpty() else band | no_date)
