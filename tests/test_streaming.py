@@ -13,6 +13,7 @@ from plantline.plans import messages
 from plantline.session import prepare
 from plantline.sources import messages as msg
 from plantline.streaming import control, ingest, named
+from plantline.streaming.repair import repair_snapshots
 from plantline.streaming.snapshot import SnapshotStream
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -142,3 +143,25 @@ def test_latest_values_survive_a_stop_before_the_table_is_switched(spark, tmp_pa
         assert state() == [("DipData", 4), ("SpikeData", 2)]  # late or undated readings replace nothing
     latest.process(batches[3], 3)
     assert state() == [("DipData", 6), ("SpikeData", 2)]
+
+
+def test_a_repaired_table_is_whole_and_a_second_repair_finds_nothing(spark, tmp_path):
+    prepare(spark)
+    tags = ["DipData", "SpikeData", "RandomSignedInt32", "Other"]
+    # Two days in steps of 50 seconds around midnight; each fifth reading and one without a device were late.
+    rows = [tag_message(i, i, 23 + i / 72, tags[i * 7 % 4], float(i)) for i in range(200)]
+    reads = msg.parse_tag_messages(spark.createDataFrame(rows, ingest.TAG_RAW_SCHEMA))
+    reads = reads.withColumn("application_uri", F.when(F.col("msg_id") != 15, F.col("application_uri")))
+    late = reads.where("msg_id % 5 = 0 and msg_id between 10 and 90")
+    target = str(tmp_path / "snapshots")
+    stored = asof.tag_snapshot(reads.join(late, "msg_id", "left_anti"))
+    stored.selectExpr("msg_id + 1000 as id", "*", "to_date(source_timestamp) as reading_date").write.partitionBy("reading_date").parquet(target)
+    before = {r.msg_id: r.id for r in spark.read.parquet(target).collect()}
+
+    changes = {r.msg_id: r.change for r in repair_snapshots(reads, late, target).collect()}
+    table = spark.read.parquet(target)
+    assert sorted(map(str, table.select(*stored.columns).collect())) == sorted(map(str, asof.tag_snapshot(reads).collect()))
+    assert {i for i, c in changes.items() if c == "added"} == {r.msg_id for r in late.collect()} and "corrected" in changes.values()
+    ids = {r.msg_id: r.id for r in table.collect()}
+    assert ids.items() >= before.items() and len(set(ids.values())) == 200
+    assert repair_snapshots(reads, late, target).count() == 0
