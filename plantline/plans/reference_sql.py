@@ -346,7 +346,56 @@ SELECT msg_id, application_uri, display_name, source_timestamp, value, median, s
 FROM r JOIN u USING (k, g) WHERE abs((value - median) / scale) > 3
 """
 
+# Hourly means of each series; a value counts until the next reading, for three minutes at most.
+HOURLY_MEANS = f"""
+WITH r AS (
+    SELECT *, lower(rtrim(application_uri)) AS k, lower(rtrim(display_name)) AS g FROM ({PARSED_TAG_READINGS})
+    WHERE application_uri IS NOT NULL AND display_name IS NOT NULL AND source_timestamp IS NOT NULL
+),
+held AS (
+    SELECT k, g, value, epoch_us(source_timestamp) AS a, least(epoch_us(source_timestamp) + 180000000, epoch_us(lead(source_timestamp)
+        OVER (PARTITION BY k, g ORDER BY source_timestamp, msg_id))) AS b
+    FROM r
+),
+parts AS (
+    SELECT k, g, value, a // 3600000000 AS h, least(b, (a // 3600000000 + 1) * 3600000000) - a AS us FROM held
+    UNION ALL
+    SELECT k, g, value, b // 3600000000, b % 3600000000 FROM held WHERE b // 3600000000 > a // 3600000000
+),
+names AS (SELECT k, g, min(application_uri) AS application_uri, min(display_name) AS display_name FROM r GROUP BY k, g)
+SELECT application_uri, display_name, make_timestamptz(h * 3600000000) AS hour, sum(us) / 1e6 AS covered_seconds,
+       sum(value * us) / sum(us) AS mean_value
+FROM parts JOIN names USING (k, g) WHERE value IS NOT NULL
+GROUP BY application_uri, display_name, h HAVING sum(us) > 0
+"""
+
+
+def _drift(column: str) -> str:
+    return f"SELECT k, '{column}' AS tag, count(*) AS n_rows, quantile_cont({column}, [0.25, 0.5, 0.75]) AS q FROM s GROUP BY k"
+
+
+# Quartiles of the complete snapshot rows beside the centre and scale of each device's newest model.
+MODEL_DRIFT = f"""
+WITH s AS (SELECT *, lower(rtrim(application_uri)) AS k FROM ({COMPLETE_SNAPSHOT_ROWS_BY_SUBQUERY})),
+stats AS ({" UNION ALL ".join(_drift(c) for c in ("DipData", "SpikeData", "RandomSignedInt32"))}),
+newest AS (
+    SELECT lower(rtrim(application_uri)) AS k, id, decode(data) AS j FROM model_registry WHERE application_uri IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY k ORDER BY id DESC) = 1
+),
+inputs AS (
+    SELECT k, id, i, json_extract_string(j, '$.inputs[' || i || '].name') AS feature,
+        CAST(json_extract(j, '$.center[' || i || ']') AS DOUBLE) AS center, CAST(json_extract(j, '$.scale[' || i || ']') AS DOUBLE) AS scale
+    FROM (SELECT *, unnest(range(CAST(json_array_length(j, '$.inputs') AS BIGINT))) AS i FROM newest WHERE json_valid(j))
+)
+SELECT k AS device_key, i + 1 AS position, id AS model_id, feature, d.n_rows, q[2] AS median, q[3] - q[1] AS iqr,
+       (q[2] - center) / nullif(scale, 0) AS center_shift, (q[3] - q[1]) / nullif(scale, 0) AS spread_ratio
+FROM inputs JOIN (SELECT k, max(n_rows) AS n_rows FROM stats GROUP BY k) d USING (k)
+LEFT JOIN stats ON stats.k = inputs.k AND lower(tag) = lower(feature)
+"""
+
 ALL: dict[str, str] = {
+    "hourly_tag_means": HOURLY_MEANS,
+    "model_drift_report": MODEL_DRIFT,
     "sensor_minute_rollup": SENSOR_MINUTES,
     "device_session_gaps": DEVICE_SESSIONS,
     "tag_outlier_report": TAG_OUTLIERS,

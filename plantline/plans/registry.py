@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plantline.functions.text import device_key, matches_ignoring_case
 from plantline.operators import registry as reg
+from plantline.operators.positions import exact_quantiles
 from plantline.plans import tags
 from plantline.session import prepare, work_dir
 from plantline.sources.tables import read_table
@@ -48,6 +49,39 @@ def device_model_coverage(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("application_uri", "n_readings", "model_id", "n_versions", "valid", status.alias("status"))
 
 
+def model_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per device and input of its newest model, how far the feature has moved from the stored centre and scale.
+
+    ``center_shift`` is the distance of the medians in stored scales, ``spread_ratio`` the present
+    interquartile range in stored scales; both are NULL for a scale of 0. Quartiles are
+    exact, over the device's complete snapshot rows. Inputs that name no snapshot tag have no figures.
+    """
+    snap = tags.complete_snapshot_rows(spark, root)
+    values = F.explode(F.array(*(F.struct(F.lit(t.lower()).alias("tag"), F.col(t).alias("value")) for t in tags.SNAPSHOT_TAGS)))
+    long = snap.select(device_key("application_uri").alias("device_key"), values.alias("_v"))
+    long = long.select(F.struct("device_key", "_v.tag").alias("_series"), "_v.value")
+    now = exact_quantiles(long, "_series", "value", (0.25, 0.5, 0.75))
+    # One entry per snapshot tag.
+    found = F.struct(F.col("_series.tag"), F.struct(F.col("q1").alias("median"), (F.col("q2") - F.col("q0")).alias("iqr")))
+    devices = now.groupBy("_series.device_key").agg(F.max("n").alias("n_rows"), F.map_from_entries(F.collect_list(found)).alias("_now"))
+    models = reg.current_models(registry(spark, root)).where("valid")
+    inputs = models.select("device_key", "model_id", F.posexplode(F.arrays_zip("_names", "_center", "_scale")).alias("_pos", "_in"))
+    name, center, scale = (F.col("_in")[c] for c in ("_names", "_center", "_scale"))
+    stats = inputs.join(devices, "device_key").withColumn("_f", F.col("_now")[F.lower(name)])
+    median, iqr = F.col("_f.median"), F.col("_f.iqr")
+    return stats.select(
+        "device_key",
+        (F.col("_pos") + 1).alias("position"),
+        "model_id",
+        name.alias("feature"),
+        "n_rows",
+        median.alias("median"),
+        iqr.alias("iqr"),
+        F.when(scale != 0, (median - center) / scale).alias("center_shift"),
+        F.when(scale != 0, iqr / scale).alias("spread_ratio"),
+    )
+
+
 def register_per_device(
     spark: SparkSession,
     root: str,

@@ -11,6 +11,7 @@ from plantline.functions.text import device_key
 from plantline.functions.time import micros
 from plantline.operators.asof import near_in_time
 from plantline.operators.positions import exact_quantiles
+from plantline.operators.series import time_weighted_means
 from plantline.plans.messages import flatten_sensor
 from plantline.plans.tags import readings
 from plantline.sources.messages import SENSOR_PATHS
@@ -111,3 +112,16 @@ def outlier_context(spark: SparkSession, root: str, around: dt.timedelta = dt.ti
     outlier = [of[c].alias(c) for c in ("msg_id", "application_uri", "source_timestamp")]
     found = pairs.where(other != of["_tag"]).groupBy(*outlier, other.alias("_other")).agg(F.min(near["display_name"]).alias("other_tag"), *stats)
     return found.drop("_other")
+
+
+def hourly_tag_means(spark: SparkSession, root: str) -> DataFrame:
+    """Per device, tag and hour, the mean value weighted by how long each value held (3 minutes at most).
+
+    Devices and tags compare ignoring case and trailing spaces and show their smallest spelling.
+    """
+    names = ["application_uri", "display_name"]
+    rows = readings(spark, root).where("application_uri is not null and display_name is not null and source_timestamp is not null")
+    rows = rows.withColumns({"_device": device_key("application_uri"), "_tag": device_key("display_name")})
+    means = time_weighted_means(rows, ["_device", "_tag"], names=names)
+    smallest = [F.min(n).over(Window.partitionBy("_device", "_tag")).alias(n) for n in names]
+    return means.select(*smallest, F.col("bucket").alias("hour"), "covered_seconds", "mean_value").where("covered_seconds > 0")
