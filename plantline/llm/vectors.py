@@ -2,18 +2,20 @@
 
 Unit vectors are rounded to 8-bit steps. A product of two rounded vectors is off
 from the cosine by at most |e_a| + |e_b| + |e_a||e_b|, where |e| is the length of
-each vector's own rounding error. Only pairs whose rounded product comes within
-that bound of the threshold are computed again in double precision, so no link
-is lost or made up by rounding.
+each vector's own rounding error. Pairs further than that below the threshold are no
+links, pairs further above it are; the others are computed again in double
+precision, so no link is lost or made up by rounding.
 
-Vectors of one label are dealt to tiles; a task compares two tiles. Equal
-vectors of a label are one row with a count. A task returns, for each vector,
-its number of links and the joins between separate parts, never the pairs.
+Vectors of one label are dealt to tiles, and a task compares two tiles. Every tile meets
+every other of its label, so only the 8-bit values travel to all these tasks. Vectors in
+doubtful pairs are then fetched in full. Equal vectors of a label are one row with a
+count. A task returns, for each vector, its number of links and the joins between
+separate parts, never the pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,47 +26,60 @@ from plantline.llm.components import connected_components
 from plantline.llm.staging import stored
 from plantline.session import checkpoint_root
 
-#: Vectors in a tile. Two tiles of 1,024 dimensions take about 50 MB while compared.
-TILE = 2048
+#: Vectors in a tile. Two tiles of 1,024 dimensions take about 60 MB while compared, and 200 MB if all are in doubt.
+TILE = 4096
 STEPS = 127
 
+#: 8-bit values, and scale and rounding error of each row.
+Rounded = tuple[np.ndarray, np.ndarray, np.ndarray]
+LINKS = "rep bigint, n bigint, `to` bigint"
 
-def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(unit vectors, 8-bit values, scale and rounding error of each) of rows of doubles."""
+
+def unit_length(vectors: np.ndarray) -> np.ndarray:
+    """Rows of doubles scaled to length 1."""
     unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    unit /= np.sqrt(np.einsum("ij,ij->i", unit, unit))[:, None]
+    return unit / np.sqrt(np.einsum("ij,ij->i", unit, unit))[:, None]
+
+
+def quantise(unit: np.ndarray) -> Rounded:
+    """Unit vectors rounded to 8-bit steps."""
     scale = np.abs(unit).max(axis=1) / STEPS
     small = np.rint(unit / scale[:, None]).astype(np.int8)
-    error = np.linalg.norm(unit - small * scale[:, None], axis=1)
-    return unit, small, np.stack([scale, error])
+    return small, scale, np.linalg.norm(unit - small * scale[:, None], axis=1)
 
 
-def tile_links(a: np.ndarray, b: np.ndarray | None, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions (in ``a``, in ``b``) of all pairs with cosine >= ``threshold``; without ``b``, pairs inside ``a`` once."""
-    unit_a, small_a, (scale_a, error_a) = quantise(a)
-    unit_b, small_b, (scale_b, error_b) = (unit_a, small_a, (scale_a, error_a)) if b is None else quantise(b)
+def possible_links(a: Rounded, b: Rounded | None, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs that may have a cosine >= ``threshold``, in blocks: positions in ``a``, in ``b``, and whether they surely do.
+
+    Without ``b``, pairs inside ``a``, each once. The answer for a pair does not depend on what else is compared.
+    """
+    small_a, scale_a, error_a = a
+    small_b, scale_b, error_b = a if b is None else b
     # Products of 8-bit values are whole numbers that single precision holds up to 1,040 dimensions.
-    exact = np.float32 if a.shape[1] * STEPS**2 < 1 << 24 else np.float64
+    exact = np.float32 if small_a.shape[1] * STEPS**2 < 1 << 24 else np.float64
     right = small_b.astype(exact).T
-    rows, columns = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for at in range(0, len(a), 256):
+    for at in range(0, len(small_a), 256):
         part = slice(at, at + 256)
-        product = (small_a[part].astype(exact) @ right) * scale_a[part, None] * scale_b
+        product = (small_a[part].astype(exact) @ right) * (scale_a[part, None] * scale_b)
         slack = error_a[part, None] + error_b + error_a[part, None] * error_b + 1e-5
         i, j = np.nonzero(product + slack >= threshold)
+        sure = (product[i, j] - slack[i, j]) >= threshold
         i += at
         if b is None:
-            i, j = i[i < j], j[i < j]
-        for k in range(0, len(i), 1 << 16):
-            ik, jk = i[k : k + (1 << 16)], j[k : k + (1 << 16)]
-            linked = np.einsum("ij,ij->i", unit_a[ik], unit_b[jk]) >= threshold
-            rows.append(ik[linked])
-            columns.append(jk[linked])
-    return np.concatenate(rows), np.concatenate(columns)
+            once = i < j
+            i, j, sure = i[once], j[once], sure[once]
+        yield i, j, sure
+
 
+def at_least(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether rows ``i`` of ``a`` and ``j`` of ``b``, unit vectors, have a cosine >= ``threshold`` in double precision."""
+    steps = range(0, len(i), 1 << 16)
+    parts = [np.einsum("ij,ij->i", a[i[k : k + (1 << 16)]], b[j[k : k + (1 << 16)]]) >= threshold for k in steps]
+    return np.concatenate([np.empty(0, bool), *parts])
 
-def joining_links(n: int, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each of ``n`` nodes and the smallest node that links (i, j) lead to; nodes that lead nowhere else are left out."""
+
+def joining_links(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``n`` nodes, the smallest node that links (i, j) lead to, itself included."""
     label = np.arange(n)
     while True:
         new = label.copy()
@@ -73,70 +88,95 @@ def joining_links(n: int, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.
         np.minimum.at(new, label[j], low)
         new = new[new]
         if np.array_equal(new, label):
-            break
+            return label
         label = new
-    moved = np.flatnonzero(label != np.arange(n))
-    return moved, label[moved]
 
 
-def _compare(threshold: float):
+def _summed(ids: np.ndarray, copies: np.ndarray, blocks: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Links of each vector, and the first vector it is joined to, from blocks of linked positions."""
+    links, to = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for i, j in blocks:
+        if len(i):
+            np.add.at(links, i, copies[j])
+            np.add.at(links, j, copies[i])
+            to = joining_links(len(ids), np.concatenate([i, np.arange(len(ids))]), np.concatenate([j, to]))
+    out = np.flatnonzero(links)
+    return pa.RecordBatch.from_arrays([pa.array(ids[out]), pa.array(links[out]), pa.array(ids[to[out]])], ["rep", "n", "to"])
+
+
+def _doubles(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([c.flatten().to_numpy() for c in column.chunks]).reshape(len(column), -1)
+
+
+def _tile(rows: pa.Table) -> pa.Table:
+    """One row for all vectors of a tile."""
+    small, scale, error = quantise(unit_length(_doubles(rows["v"])))
+    packed = {"ids": rows["rep"].to_numpy(), "copies": rows["copies"].to_numpy(), "small": small, "scale": scale, "error": error}
+    keys = {c: rows[c].slice(0, 1) for c in ("label", "dims", "tile", "tiles")}
+    return pa.table(keys | {c: pa.array([v.tobytes()], pa.binary()) for c, v in packed.items()})
+
+
+DOUBTFUL = pa.schema(
+    [("rep", pa.int64()), ("n", pa.int64()), ("to", pa.int64()), ("pair", pa.string()), ("right", pa.bool_())]
+    + [("copies", pa.int64()), ("small", pa.binary()), ("scale", pa.float64()), ("error", pa.float64())]
+)
+
+
+def _compare(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sums of the sure links of each pair of tiles; and, with ``pair`` set, the vectors in doubtful pairs."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                sides = [row["left"], row["right"]] if row["right"] else [row["left"]]
-                ids = np.concatenate([np.frombuffer(s["ids"], np.int64) for s in sides])
-                copies = np.concatenate([np.frombuffer(s["copies"], np.int64) for s in sides])
-                split = len(sides[0]["ids"]) // 8
-                vectors = np.concatenate([np.frombuffer(s["vectors"], np.float64).reshape(len(s["ids"]) // 8, -1) for s in sides])
-                i, j = tile_links(vectors[:split], vectors[split:] if len(sides) > 1 else None, threshold)
-                j = j + (split if len(sides) > 1 else 0)
-                links = np.zeros(len(ids), np.int64)
-                np.add.at(links, i, copies[j])
-                np.add.at(links, j, copies[i])
-                to = np.arange(len(ids))
-                moved, root = joining_links(len(ids), i, j)
-                to[moved] = root
-                out = np.flatnonzero(links)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[out]), pa.array(links[out]), pa.array(ids[to[out]])], ["rep", "n", "to"]
-                )
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            sides = [row["left"], row["right"]] if row["right"] else [row["left"]]
+            column = lambda name, kind: [np.frombuffer(s[name], kind) for s in sides]
+            ids, copies = (np.concatenate(column(c, np.int64)) for c in ("ids", "copies"))
+            scales, errors = column("scale", np.float64), column("error", np.float64)
+            smalls = [v.reshape(len(scale), -1) for v, scale in zip(column("small", np.int8), scales)]
+            a, b = [*zip(smalls, scales, errors), None][:2]
+            split = len(scales[0]) if b else 0
+            doubtful = np.zeros(len(ids), bool)
+
+            def sure_links() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                for i, j, sure in possible_links(a, b, threshold):
+                    doubtful[i[~sure]] = doubtful[j[~sure] + split] = True
+                    yield i[sure], j[sure] + split
+
+            links = _summed(ids, copies, sure_links())
+            yield pa.RecordBatch.from_arrays(
+                [links[f.name] if f.name in links.schema.names else pa.nulls(len(links), f.type) for f in DOUBTFUL], schema=DOUBTFUL
+            )
+            open_ = np.flatnonzero(doubtful)
+            small, scale, error = (np.concatenate(v)[open_] for v in (smalls, scales, errors))
+            values = {"rep": ids[open_], "copies": copies[open_], "scale": scale, "error": error}
+            values |= {"pair": [row["pair"]] * len(open_), "right": (open_ >= split) & bool(b), "small": [v.tobytes() for v in small]}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values[f.name], f.type) if f.name in values else pa.nulls(len(open_), f.type) for f in DOUBTFUL], schema=DOUBTFUL
+            )
 
     return run
 
 
-def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per tile, from rows sorted by (label, tile)."""
-    held: list[pa.RecordBatch] = []
-
-    def tile(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.Table.from_batches(parts)
-        dims = len(rows.column("v")[0])
-        flat = np.concatenate([c.flatten().to_numpy() for c in rows.column("v").chunks])
-        assert len(flat) == dims * rows.num_rows
-        packed = [rows.column(c).to_numpy().astype(np.int64).tobytes() for c in ("rep", "copies")]
-        values = [*(rows.column(c)[0] for c in ("label", "dims", "tile", "tiles")), *packed, flat.tobytes()]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([v.as_py() if isinstance(v, pa.Scalar) else v]) for v in values],
-            schema=pa.schema(
-                [("label", pa.string()), ("dims", pa.int32()), ("tile", pa.int32()), ("tiles", pa.int32())]
-                + [(c, pa.binary()) for c in ("ids", "copies", "vectors")]
-            ),
-        )
+def _recompute(threshold: float) -> Callable[[pa.Table], pa.Table]:
+    """Sums of the links among the doubtful pairs of two tiles, from the full vectors."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("right")
+        unit = unit_length(_doubles(rows["v"]))
+        small = np.frombuffer(b"".join(rows["small"].to_pylist()), np.int8).reshape(len(unit), -1)
+        rounded = small, rows["scale"].to_numpy(), rows["error"].to_numpy()
+        split = int(np.count_nonzero(~rows["right"].to_numpy()))
+        two = split < len(unit)
+        a, b = (tuple(v[:split] for v in rounded), tuple(v[split:] for v in rounded)) if two else (rounded, None)
+
+        def links() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for i, j, sure in possible_links(a, b, threshold):
+                i, j = i[~sure], j[~sure] + (split if two else 0)
+                linked = at_least(unit, unit, i, j, threshold)
+                yield i[linked], j[linked]
 
-    for batch in batches:
-        at = 0
-        keys = list(zip(*(batch.column(c).to_pylist() for c in ("label", "dims", "tile"))))
-        for k in range(len(keys)):
-            ahead = keys[k - 1] if k else tuple(held[-1].column(c)[-1].as_py() for c in ("label", "dims", "tile")) if held else None
-            if ahead is not None and keys[k] != ahead:
-                if k > at:
-                    held.append(batch.slice(at, k - at))
-                yield tile(held)
-                held, at = [], k
-        if len(keys) > at:
-            held.append(batch.slice(at))
-    if held:
-        yield tile(held)
+        return pa.Table.from_batches([_summed(rows["rep"].to_numpy(), rows["copies"].to_numpy(), links())])
+
+    return run
 
 
 def embedding_groups(
@@ -179,12 +219,11 @@ def embedding_groups(
     dealt = reps.join(tiles, ["label", "dims"]).withColumn("tile", F.pmod(F.xxhash64("rep"), "tiles").cast("int"))
     packed = (
         dealt.select("label", "dims", "tile", "tiles", "rep", "copies", "v")
-        .repartition("label", "dims", "tile")
-        .sortWithinPartitions("label", "dims", "tile")
-        .mapInArrow(_tiles, "label string, dims int, tile int, tiles int, ids binary, copies binary, vectors binary")
+        .groupBy("label", "dims", "tile")
+        .applyInArrow(_tile, "label string, dims int, tile int, tiles int, ids binary, copies binary, small binary, scale binary, error binary")
         .checkpoint()
     )
-    side = F.struct("ids", "copies", "vectors")
+    side = F.struct("ids", "copies", "small", "scale", "error")
     # Every tile goes once to each pair it is part of; both halves of a pair meet in one group.
     pairs = (
         packed.select("*", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
@@ -194,9 +233,14 @@ def embedding_groups(
             F.max(F.when(F.col("tile") > F.col("other"), side)).alias("right"),
         )
         .where("low = high OR left IS NOT NULL AND right IS NOT NULL")  # a tile may have got no vectors
-        .select("left", "right")
+        .select("left", "right", F.to_json(F.struct("label", "dims", "low", "high")).alias("pair"))
     )
-    found = pairs.mapInArrow(_compare(threshold), "rep bigint, n bigint, `to` bigint").checkpoint()
+    compared = pairs.mapInArrow(
+        _compare(threshold), LINKS + ", pair string, `right` boolean, copies bigint, small binary, scale double, error double"
+    ).checkpoint()
+    doubtful = compared.where("pair IS NOT NULL").drop("n", "to").join(reps.select("rep", "v"), "rep")
+    again = doubtful.groupBy("pair").applyInArrow(_recompute(threshold), LINKS).checkpoint()
+    found = compared.where("pair IS NULL").select("rep", "n", "to").union(again)
     counts = found.groupBy("rep").agg(F.sum("n").alias("n"))
     parts = connected_components(found.select(F.col("rep").alias("a"), F.col("to").alias("b")))
     named = (

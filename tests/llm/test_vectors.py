@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from plantline.llm.vectors import embedding_groups, tile_links
+from plantline.llm.vectors import at_least, embedding_groups, possible_links, quantise, unit_length
 
 
 def cosine(a, b):
@@ -12,16 +12,27 @@ def cosine(a, b):
     return a @ b / np.sqrt(a @ a) / np.sqrt(b @ b)
 
 
+def links(a, b):
+    """All linked pairs, those surely linked, and those in doubt."""
+    unit_a, unit_b = unit_length(a), unit_length(a if b is None else b)
+    blocks = possible_links(quantise(unit_a), None if b is None else quantise(unit_b), 0.93)
+    i, j, sure = map(np.concatenate, zip(*blocks))
+    linked = sure.copy()
+    linked[~sure] = at_least(unit_a, unit_b, i[~sure], j[~sure], 0.93)
+    return set(zip(i[linked], j[linked])), set(zip(i[sure], j[sure])), set(zip(i[~sure], j[~sure]))
+
+
 def test_tiles_find_exactly_the_pairs_over_the_threshold():
     rng = np.random.default_rng(0)
     centre = rng.normal(size=(8, 24))
     rows = np.repeat(centre, 60, axis=0) + rng.normal(size=(480, 24)) * 0.27
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
     want = unit @ unit.T >= 0.93
-    i, j = tile_links(rows, None, 0.93)
-    assert set(zip(i, j)) == {(a, b) for a, b in zip(*np.nonzero(want)) if a < b}
-    i, j = tile_links(rows[:200], rows[200:], 0.93)
-    assert set(zip(i, j)) == set(zip(*np.nonzero(want[:200, 200:])))
+    found, sure, doubtful = links(rows, None)
+    assert found == {(a, b) for a, b in zip(*np.nonzero(want)) if a < b}
+    assert sure and doubtful - found and doubtful & found and all(want[pair] for pair in sure)
+    found, _, _ = links(rows[:200], rows[200:])
+    assert found == set(zip(*np.nonzero(want[:200, 200:])))
 
 
 def test_groups(spark):
