@@ -92,7 +92,8 @@ def identify_language(
     equally near languages the first by name is taken. Other columns are ignored.
     """
     names = list(profiles)
-    places = np.full((max(1, len(names)), 1 << 16), length, np.int32)
+    # Slots that a profile lacks are as far out of place as can be.
+    places = np.full((max(1, len(names)), 1 << 16), 2 * length, np.int32)
     for row, name in zip(places, names):
         row[profiles[name]] = np.arange(len(profiles[name]))
     sent = docs.sparkSession.sparkContext.broadcast(places)  # 256 KB a language

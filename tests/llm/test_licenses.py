@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 
 from plantline.llm.licenses import evaluate, scan_licenses, to_postfix
@@ -54,3 +57,18 @@ def test_scan(spark):
         7: (10, 0, None, None, "", "gpl-3", 0.5),
     }
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_phrases_equal_a_plain_search(spark):
+    phrases = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
+    rng = random.Random(5)
+    parts = [*phrases.values(), *" ".join(phrases.values()).split(), "Under THE", "é", "smith", "2.0"]
+    texts = ["".join(rng.choice(parts) + rng.choice([" ", "-", ", ", "\n"]) for _ in range(rng.randrange(40))) for _ in range(300)]
+    got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        found = [(at, label) for label, p in phrases.items() for at in range(len(words)) if words[at : at + len(p.split())] == p.split()]
+        labels = {label for _, label in found}
+        want = (len(words), len(found), min(found)[0] if found else None, max(found)[0] if found else None, ",".join(sorted(labels)))
+        assert tuple(got[i])[1:6] == want
+        assert labels <= set(got[i].labels.split(","))
