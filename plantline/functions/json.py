@@ -55,6 +55,9 @@ def variant_at(v: Column, path: str) -> Column:
 
 
 _INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
+_PLAIN_DECIMAL = r"^-?\d+\.\d*[1-9]$"
+# A number that ends in a zero after its point, which Spark drops, or has an exponent.
+_PADDED = r"\.\d*+(?<=0)\s*+[,}\]]|\d[eE][+-]?\d++\s*+[,}\]]"
 
 # A number and what stands before it since the last one: anything but numbers, and whole strings.
 _NUMBER = (
@@ -83,14 +86,15 @@ def json_text(v: Column, document: Column | str, path: str) -> Column:
     """The JSON text of ``v``, which stands at ``path`` of ``document``: strings
     unquoted, numbers as written; NULL for JSON null.
 
-    The document is only read again for numbers that are not short integers,
-    for objects and for arrays.
+    The document is only read again for objects, for arrays, and for numbers that
+    may be written otherwise than Spark writes them.
     """
     kind, text = json_kind(v), F.try_variant_get(v, "$", "string")
     integer = F.schema_of_variant(v).rlike(_INTEGER_TYPES) & (text != "0")  # not -0
+    exact = F.schema_of_variant(v).startswith("DECIMAL") & text.rlike(_PLAIN_DECIMAL) & ~_c(document).rlike(_PADDED)
     nested = F.regexp_replace(F.get_json_object(numbers_as_text(document), path), r'"\\u0001([^"]*)"', "$1")
     return (
-        F.when(kind.isin("string", "boolean") | integer, text)
+        F.when(kind.isin("string", "boolean") | integer | exact, text)
         .when(kind == "number", json_scalar(document, path))
         .when(kind.isin("object", "array"), nested)
     )
