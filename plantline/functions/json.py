@@ -19,6 +19,15 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a generated column, for costly values that are filtered on.
+
+    Spark moves a filter on a plain column before it, together with a second
+    calculation of the value; a filter on a generated column stays behind it.
+    """
+    return F.explode(F.array(value))
+
+
 def parse_json_object(text: Column | str) -> Column:
     """VARIANT of ``text`` when it is a JSON object; NULL otherwise
     (NULL, empty, invalid, or valid JSON that is not an object)."""

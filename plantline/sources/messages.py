@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from plantline.functions.json import json_number, json_text
+from plantline.functions.json import computed_once, json_number, json_text
 
 READING_SCHEMA = StructType(
     [
@@ -92,7 +92,7 @@ def readable_tags(raw: DataFrame) -> DataFrame:
     """
     inner = F.try_variant_get(F.col("_o.Value"), "$", "struct<Value: variant, SourceTimestamp: variant>")
     parsed = (
-        raw.select("msg_id", "enqueued_at", "body", object_fields(F.col("body"), TAG_FIELDS).alias("_o"))
+        raw.select("msg_id", "enqueued_at", "body", computed_once(object_fields(F.col("body"), TAG_FIELDS)).alias("_o"))
         .where(F.col("_o").isNotNull())
         .select("msg_id", "enqueued_at", "body", "_o", inner.alias("_val"))
         .select(
@@ -115,6 +115,9 @@ def parse_tag_messages(raw: DataFrame) -> DataFrame:
     return earliest_delivery(readable_tags(raw)).select(*READING_COLUMNS)
 
 
+SENSOR_FIELDS = ["timeCreated", "machine", "ambient"]
+
+
 def _sensor_groups() -> Column:
     """The two groups of measures of a sensor object ``_o``."""
     kind = "struct<temperature: variant, pressure: variant, humidity: variant>"
@@ -133,7 +136,7 @@ def readable_sensors(raw: DataFrame) -> DataFrame:
     is absent or null. Extra fields are ignored.
     """
     parsed = (
-        raw.select("msg_id", "enqueued_at", "device", object_fields(F.col("body"), ["timeCreated", "machine", "ambient"]).alias("_o"))
+        raw.select("msg_id", "enqueued_at", "device", computed_once(object_fields(F.col("body"), SENSOR_FIELDS)).alias("_o"))
         .where(F.col("_o").isNotNull())
         .select("msg_id", "enqueued_at", "device", "_o", _sensor_groups().alias("_g"))
         .select(
@@ -154,8 +157,11 @@ def flatten_sensor(raw: DataFrame) -> DataFrame:
 
 def line_feed(line: Column) -> Column:
     """Which feed a JSON text line comes from: 'tag' with a NodeId, else 'sensor' with a machine, else NULL."""
-    keys = object_fields(line, ["NodeId", "machine"])
-    return F.when(keys["NodeId"].isNotNull(), "tag").when(keys["machine"].isNotNull(), "sensor")
+    return _feed(object_fields(line, ["NodeId", "machine"]))
+
+
+def _feed(fields: Column) -> Column:
+    return F.when(fields["NodeId"].isNotNull(), "tag").when(fields["machine"].isNotNull(), "sensor")
 
 
 def measurements(lines: DataFrame) -> DataFrame:
@@ -165,9 +171,10 @@ def measurements(lines: DataFrame) -> DataFrame:
     are NULL included. Other lines give none. Repeated lines give repeated rows.
     """
     inner = F.try_variant_get(F.col("_o.Value"), "$", "struct<Value: variant, SourceTimestamp: variant>")
-    fields = [*TAG_FIELDS, "timeCreated", "machine", "ambient"]
+    fields = [*TAG_FIELDS, *SENSOR_FIELDS]
     parsed = (
-        lines.select(line_feed(F.col("value")).alias("_feed"), object_fields(F.col("value"), fields).alias("_o"))
+        lines.select(computed_once(object_fields(F.col("value"), fields)).alias("_o"))
+        .select("_o", _feed(F.col("_o")).alias("_feed"))
         .where(F.col("_feed").isNotNull())
         .select("_feed", "_o", inner.alias("_val"), _sensor_groups().alias("_g"))
         .select("_feed", "_o", "_val", F.struct(*_sensor_measures()).alias("_m"))
@@ -217,7 +224,7 @@ def fan_in(frames: dict[str, DataFrame], source_col: str = "feed") -> DataFrame:
 
 def quarantine(df: DataFrame, feed_col: str = "feed") -> DataFrame:
     """Messages whose body is not a readable JSON object, one per feed and ``msg_id``."""
-    flagged = df.select(feed_col, "msg_id", "enqueued_at", "source", "body", body_problem(F.col("body")).alias("reason"))
+    flagged = df.select(feed_col, "msg_id", "enqueued_at", "source", "body", computed_once(body_problem(F.col("body"))).alias("reason"))
     bad = flagged.where(F.col("reason").isNotNull())
     w = Window.partitionBy(feed_col, "msg_id").orderBy(F.col("enqueued_at").asc())
     return (
