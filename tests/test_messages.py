@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from plantline.functions.json import numbers_as_text
+from plantline.plans import tags
 from plantline.sources import messages as msg
 
 RAW = "msg_id bigint, enqueued_at timestamp, source string, body string"
@@ -81,3 +82,17 @@ def test_marking_numbers_keeps_invalid_json_invalid(spark):
     texts = ['{"a":01}', '{"a":1.}', "{5:1}", '{"a" 5}', '{"a":1 2}', '{"a":1']
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert df.where(F.try_parse_json(numbers_as_text("t")).isNotNull()).count() == 0
+
+
+def test_numbers_keep_their_spelling_whatever_stands_beside_them(spark):
+    small = ["12.5", "12.50", "5.0", "-0.5", "0.0000001", "-0", "-0.0", "0", "1e3", "1.5E-2"]
+    numbers = [*small, "12345678901234567890123.25", "0.1234567890123456789012345678901234567891"]
+    bodies = [f'{{"Value": {{"Value": {n}}}{extra}}}' for n in numbers for extra in ("", ', "Diagnostics": 3.10')]
+    got = {r["msg_id"]: (r["value_text"], r["value"]) for r in msg.parse_tag_messages(_raw(spark, bodies)).collect()}
+    assert got == {i: (numbers[i // 2], float(numbers[i // 2])) for i in range(len(bodies))}
+
+
+def test_pivots_parse_each_body_once(spark, root_tiny):
+    for job in (tags.rows_to_columns, tags.rows_to_columns_hourly_last, tags.rows_to_columns_literal_bucket):
+        plan = job(spark, root_tiny)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") == 1
