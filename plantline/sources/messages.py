@@ -136,7 +136,7 @@ def readable_sensors(raw: DataFrame) -> DataFrame:
     is absent or null. Extra fields are ignored.
     """
     parsed = (
-        raw.select("msg_id", "enqueued_at", "device", computed_once(object_fields(F.col("body"), SENSOR_FIELDS)).alias("_o"))
+        raw.select("msg_id", "enqueued_at", "device", object_fields(F.col("body"), SENSOR_FIELDS).alias("_o"))
         .where(F.col("_o").isNotNull())
         .select("msg_id", "enqueued_at", "device", "_o", _sensor_groups().alias("_g"))
         .select(
