@@ -96,3 +96,10 @@ def test_pivots_parse_each_body_once(spark, root_tiny):
     for job in (tags.rows_to_columns, tags.rows_to_columns_hourly_last, tags.rows_to_columns_literal_bucket):
         plan = job(spark, root_tiny)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("parseJson") == 1
+
+
+def test_parsed_readings_count_as_no_smaller_than_their_messages(spark):
+    """Else joins would send all readings to every worker, through the driver."""
+    raw = _raw(spark, ['{"NodeId": "n", "Value": {"Value": 1}}']).select("msg_id", "enqueued_at", "body")
+    size = lambda df: int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    assert size(msg.readable_tags(raw)) >= size(raw)
