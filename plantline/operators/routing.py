@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantline.session import work_dir
+from plantline.sources import sinks
 
 def _beginnings(text: Column) -> Column:
     """The patterns ending in * that match ``text``."""
@@ -39,8 +41,15 @@ def source_destinations(sources: DataFrame, routes: DataFrame, source_col: str =
 
 
 def route_by_source(messages: DataFrame, routes: DataFrame, source_col: str = "source") -> DataFrame:
-    """One row per message and distinct matching destination; unmatched messages are dropped."""
-    pairs = source_destinations(messages, routes, source_col)
+    """One row per message and distinct matching destination; unmatched messages are dropped.
+
+    The pairs are stored first: Spark then knows how few they are and leaves the messages
+    where they are, instead of bringing all messages of a source into one task.
+    """
+    found = source_destinations(messages, routes, source_col)
+    path = f"{work_dir(messages.sparkSession, 'source-destinations')}/pairs"
+    sinks.write(found, path)
+    pairs = sinks.read_target(messages.sparkSession, path, found.schema)
     return messages.join(pairs, source_col).select(*messages.columns, "destination")
 
 

@@ -25,6 +25,14 @@ def test_thousands_of_prefix_routes(spark, route):
     assert got == sorted(2 * [(1, "all"), (1, "any"), (1, "d0"), (1, "exact")] + [(2, "any"), (4, "any")])
 
 
+def test_routing_leaves_messages_in_their_tasks(spark):
+    """All messages of one source would else meet in one task."""
+    routes = spark.createDataFrame([("/m/*", "all")], "source_pattern string, destination string")
+    messages = spark.createDataFrame([(1, "/m/1")], "id int, source string")
+    plan = route_by_source(messages, routes)._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("partitions", [1, 3])
 def test_running_maximum_passes_over_missing_values(spark, partitions):
     values = [5, None, 3, 9, None, None, 1, 2]
