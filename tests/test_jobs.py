@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from plantline.operators import pivot, registry
 from plantline.operators.positions import prior_running_max
 from plantline.operators.routing import route_by_source, route_stream_by_source
 from plantline.plans.registry import SHARED_TAG_PAYLOAD
+from plantline.sources import sinks
 
 T = dt.datetime(2026, 3, 2, 12)
 
@@ -33,6 +35,15 @@ def test_routing_leaves_messages_in_their_tasks(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_empty_files_come_from_plain_listings(spark, tmp_path, monkeypatch):
+    (tmp_path / "a" / "b").mkdir(parents=True)
+    for name, text in {"x": "", "y": "1", "a/b/z": "", "a/w": "2"}.items():
+        (tmp_path / name).write_text(text)
+    fs, path = sinks._folder(spark, str(tmp_path))
+    monkeypatch.setattr(sinks, "_folder", lambda *_: (SimpleNamespace(listStatus=fs.listStatus), path))
+    assert sorted(p.split(tmp_path.name)[1] for p in sinks.empty_files(spark, str(tmp_path))) == ["/a/b/z", "/x"]
+
+
 @pytest.mark.parametrize("partitions", [1, 3])
 def test_running_maximum_passes_over_missing_values(spark, partitions):
     values = [5, None, 3, 9, None, None, 1, 2]
