@@ -64,7 +64,7 @@ class SnapshotStream(PendingStream):
         other = marked.where(F.col("_late") | F.col("source_timestamp").isNull()).drop("_late")
         known = [sinks.stored_on_dates_of(other, path).select("msg_id") for path in (self.table_path, self.dropped_path)]
         known = pending.select("msg_id").union(known[0]).union(known[1])
-        fresh = marked.join(known, "msg_id", "left_anti").checkpoint(eager=True)
+        fresh = sinks.not_stored(marked, known).checkpoint(eager=True)
         sinks.write(fresh.where("_late").drop("_late"), self.dropped_path, "append", partition_by=["reading_date"])
 
         dated = F.col("source_timestamp").isNotNull()
@@ -89,7 +89,7 @@ class SnapshotStream(PendingStream):
         done = stored.where(band if undated.isEmpty() else band | no_date)
         last_id = max(before.last_id, done.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
         return last_id + sinks.append_with_identity(
-            rows.join(done.select("msg_id"), "msg_id", "left_anti"),
+            sinks.not_stored(rows, done),
             self.table_path,
             [F.col("source_timestamp").asc_nulls_last(), F.col("msg_id").asc()],
             id_col="id",

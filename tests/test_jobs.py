@@ -44,6 +44,13 @@ def test_empty_files_come_from_plain_listings(spark, tmp_path, monkeypatch):
     assert sorted(p.split(tmp_path.name)[1] for p in sinks.empty_files(spark, str(tmp_path))) == ["/a/b/z", "/x"]
 
 
+def test_ids_already_stored_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(1,), (2,), (None,)], "msg_id long")
+    left = sinks.not_stored(rows, spark.range(2, 9).withColumnRenamed("id", "msg_id"))
+    assert sorted(str(r.msg_id) for r in left.collect()) == ["1", "None"]
+    assert "SortMergeJoin" in left._jdf.queryExecution().sparkPlan().toString()
+
+
 @pytest.mark.parametrize("partitions", [1, 3])
 def test_running_maximum_passes_over_missing_values(spark, partitions):
     values = [5, None, 3, 9, None, None, 1, 2]
