@@ -41,7 +41,7 @@ def score_batch(registry: Callable[[SparkSession], DataFrame], target: str):
         )
         folder = f"{target}/batch={epoch_id}"
         done = sinks.read_target(spark, folder, out.schema)
-        sinks.write(out.join(done.select("msg_id"), "msg_id", "left_anti"), folder, "append")
+        sinks.write(sinks.not_stored(out, done), folder, "append")
 
     return run
 
