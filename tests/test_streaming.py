@@ -13,6 +13,7 @@ from plantline.plans import messages
 from plantline.session import prepare
 from plantline.sources import messages as msg
 from plantline.streaming import control, ingest, named
+from plantline.streaming.lateness import LatenessCounts
 from plantline.streaming.repair import repair_snapshots
 from plantline.streaming.snapshot import SnapshotStream
 
@@ -165,3 +166,27 @@ def test_a_repaired_table_is_whole_and_a_second_repair_finds_nothing(spark, tmp_
     ids = {r.msg_id: r.id for r in table.collect()}
     assert ids.items() >= before.items() and len(set(ids.values())) == 200
     assert repair_snapshots(reads, late, target).count() == 0
+
+
+def test_late_readings_are_counted_with_each_batch_calculated_once(spark, tmp_path):
+    prepare(spark)
+    counts = LatenessCounts(control.StreamJob("lateness", str(tmp_path)), hours=1)
+    calculated = spark.sparkContext.accumulator(0)
+
+    @F.udf("timestamp")
+    def noted(at):
+        calculated.add(1)
+        return at
+
+    # Hours of source times in order of arrival. In the second batch only 7 comes after one more
+    # than 12 hours newer; in the third, 7 is late by the second batch.
+    for epoch, hours in enumerate([[0, 1], [5, 20, 7, None], [7, 19]]):
+        arrived = T0 + dt.timedelta(days=2, hours=epoch)
+        rows = [(i, arrived + dt.timedelta(seconds=i // 2, milliseconds=i), None if h is None else T0 + dt.timedelta(hours=h)) for i, h in enumerate(hours)]
+        batch = spark.createDataFrame(rows, "msg_id bigint, enqueued_at timestamp, source_timestamp timestamp")
+        before = calculated.value
+        counts.process(batch.withColumn("source_timestamp", noted("source_timestamp")), epoch)
+        assert calculated.value - before == len(rows)
+    got = counts.table(spark).orderBy("batch_start").select(F.unix_micros("batch_start"), "n_readings", "n_dropped").collect()
+    start = int((T0 + dt.timedelta(days=2)).timestamp()) * 1_000_000
+    assert [tuple(r) for r in got] == [(start, 2, 0), (start + 3_600_000_000, 4, 1), (start + 7_200_000_000, 2, 1)]
